@@ -16,7 +16,7 @@ from strainscope.functions.parsing import (
 )
 from strainscope.operators import clean, target, temporal, weekly
 from strainscope.operators.clean import CLEAN_ACTIVITY_SQL, CLEAN_SLEEP_SQL, CLEAN_STRESS_SQL
-from strainscope.session import ensure_utc
+from strainscope.session import ensure_utc, reliable_checkpoint
 from strainscope.sources.tables import raw_answers
 
 KEYS = ["student_id", "week_start"]
@@ -175,6 +175,12 @@ def future_values(spark: SparkSession, base: str) -> DataFrame:
     return temporal.future_values(weekly_panel(spark, base))
 
 
+def _fitted_future_values(spark: SparkSession, base: str) -> DataFrame:
+    """Future values materialised once in the shared checkpoint folder: the label fit
+    reads them in several passes, and this keeps the answer-level plan from rerunning."""
+    return reliable_checkpoint(future_values(spark, base))
+
+
 def future_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return target.future_quantiles(future_values(spark, base))
 
@@ -184,12 +190,12 @@ def approx_future_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def threshold_search(spark: SparkSession, base: str) -> DataFrame:
-    rows, _ = target.search_thresholds(future_values(spark, base))
+    rows, _ = target.search_thresholds(_fitted_future_values(spark, base))
     return target.search_frame(spark, rows)
 
 
 def label_info(spark: SparkSession, base: str) -> DataFrame:
-    fit, _ = target.fit_label(future_values(spark, base))
+    fit, _ = target.fit_label(_fitted_future_values(spark, base))
     return target.info_frame(spark, fit)
 
 
@@ -198,14 +204,14 @@ def labelled_panel(spark: SparkSession, base: str, with_temporal: bool = True):
     panel = weekly_panel(spark, base)
     if with_temporal:
         panel = temporal.with_temporal_features(panel)
-    fv = temporal.with_future_values(panel)
+    fv = reliable_checkpoint(temporal.with_future_values(panel))
     fit, _ = target.fit_label(fv.select("future_stress_2w", "future_sleep_2w"))
     labelled = target.apply_label(fv, fit).drop("future_stress_2w", "future_sleep_2w")
     return labelled, fit
 
 
 def burnout_label(spark: SparkSession, base: str) -> DataFrame:
-    fv = future_values(spark, base)
+    fv = _fitted_future_values(spark, base)
     fit, _ = target.fit_label(fv)
     return target.apply_label(fv, fit).select(*KEYS, "week", "burnout_risk")
 
