@@ -457,3 +457,14 @@ FROM (SELECT DISTINCT 'workload' AS score, working AS first, other_working AS se
       FROM activity_responses
       UNION SELECT DISTINCT 'recovery', relaxing, other_relaxing FROM activity_responses) p
 """
+
+
+def build_training_panel(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Whole feature job: raw answers -> labelled 93-column weekly panel, written for training.
+
+    The table is written partitioned by nothing (student-week grain is small) and read
+    back; the label thresholds are fitted once on all rows.
+    """
+    from strainscope.plans.io import write_table
+    labelled, _ = labelled_panel(spark, base, with_temporal=True)
+    return write_table(labelled, "training_panel", path=out_path)
