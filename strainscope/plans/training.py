@@ -41,6 +41,30 @@ def feature_sets(spark: SparkSession, base: str) -> DataFrame:
     return feature_matrix(_labelled(spark, base, names), names)
 
 
+def prepare_matrix(df: DataFrame, names: list[str], fit_rows: DataFrame | None = None,
+                   keep: list[str] | None = None):
+    """Impute with means and standardise with population spreads fitted on ``fit_rows``
+    (default: all rows); returns (frame with a ``features`` array, used names, params)."""
+    keep = keep if keep is not None else ["student_id", "week_start", "burnout_risk"]
+    fit_rows = fit_rows if fit_rows is not None else df
+    means = R.fit_means(fit_rows, names)
+    used = [n for n in names if means.get(n) is not None]
+    imputed, _ = R.mean_impute(df, used, means, keep=keep)
+    fit_imputed, _ = R.mean_impute(fit_rows, used, means, keep=[])
+    scaled, scaler = R.standard_scale(imputed, used, R.fit_scaler(fit_imputed, used), keep=keep)
+    out = scaled.select(*keep, F.array(*[F.col(n) for n in used]).alias("features"))
+    return out, used, {"means": means, "scaler": scaler}
+
+
+def smote(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED) -> DataFrame:
+    """Demo-model training matrix (imputed, standardised) balanced with synthetic rows."""
+    from strainscope.operators.smote import smote as oversample
+    names = model_feature_names(spark, base)
+    labelled = _labelled(spark, base, names)
+    matrix, _, _ = prepare_matrix(labelled, names)
+    return oversample(matrix, ["student_id", "week_start"], seed=seed)
+
+
 def group_split(spark: SparkSession, base: str) -> DataFrame:
     return R.group_split(features.burnout_label(spark, base))
 
