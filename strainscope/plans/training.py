@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strainscope.operators import linear as L
 from strainscope.operators import prepare as R
@@ -113,3 +114,235 @@ SELECT p.student_id, p.week, p.week_start, l.burnout_risk,
        [{", ".join(f"p.{c}" for c in DEMO_FEATURES)}] AS features
 FROM ({features.WEEKLY_PANEL_SQL}) p JOIN ({features.BURNOUT_LABEL_SQL}) l USING (student_id, week_start)
 """
+
+
+# ---------------------------------------------------------------- model fitting
+
+FEATURE_SETS = {"baseline": ("LogReg", "baseline"), "multimodal": ("LogReg", "multimodal")}
+DEMO_LOWER_BOUNDS = (0.1, 0.1, 0.1, 0.1, 0.3)
+# Independent candidate fits submitted concurrently (each is a chain of small jobs).
+FIT_PARALLELISM = 8
+
+
+def feature_set_names(spark: SparkSession, base: str, feature_set: str) -> list[str]:
+    return model_feature_names(spark, base, *FEATURE_SETS[feature_set])
+
+
+def labelled_with_splits(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED) -> DataFrame:
+    """Labelled temporal panel with each student's split, materialised once."""
+    from strainscope.session import reliable_checkpoint
+    labelled = _labelled(spark, base)
+    split = R.group_split(labelled, seed=seed)
+    return reliable_checkpoint(labelled.join(split, "student_id"))
+
+
+def prepared_splits(panel: DataFrame, names: list[str], seed: int = R.DEFAULT_SEED,
+                    train_filter=None):
+    """(balanced train matrix, validation matrix, test matrix, used names).
+
+    Imputation and scaling are fitted on training rows only; SMOTE runs on the scaled
+    training rows only, so synthetic rows never reach evaluation.
+    """
+    from strainscope.operators.smote import smote as oversample
+    from strainscope.session import reliable_checkpoint
+    keep = ["student_id", "week_start", "burnout_risk", "split"]
+    train_rows = panel.filter(F.col("split") == "train") if train_filter is None else train_filter
+    matrix, used, _ = prepare_matrix(panel, names, fit_rows=train_rows, keep=keep)
+    matrix = reliable_checkpoint(matrix)
+    train = matrix.filter(F.col("split") == "train").drop("split")
+    balanced = reliable_checkpoint(oversample(train, ["student_id", "week_start"], seed=seed))
+    return (balanced, matrix.filter(F.col("split") == "validation").drop("split"),
+            matrix.filter(F.col("split") == "test").drop("split"), used)
+
+
+def _auc(scored: DataFrame) -> float | None:
+    from strainscope.operators.metrics import ranking_metrics
+    rows = scored.select(F.lit("m").alias("g"), "probability", F.col("burnout_risk").alias("y_true"))
+    r = ranking_metrics(rows, group=["g"]).first()
+    return r["auc"] if r else None
+
+
+FIT_SCHEMA = T.StructType([
+    T.StructField("feature_set", T.StringType()), T.StructField("model", T.StringType()),
+    T.StructField("params", T.StringType()), T.StructField("train_rows", T.LongType()),
+    T.StructField("synthetic_rows", T.LongType()), T.StructField("validation_auc", T.DoubleType()),
+    T.StructField("test_auc", T.DoubleType()),
+])
+
+
+def fit_family(spark: SparkSession, base: str, family: str, feature_set: str = "multimodal",
+               grid: list[dict] | None = None) -> DataFrame:
+    """Fit every candidate of a family on the training students; report held-out AUCs."""
+    import json
+    from strainscope.operators import models as MD
+    panel = labelled_with_splits(spark, base)
+    train, val, test, used = prepared_splits(panel, feature_set_names(spark, base, feature_set))
+    n_train = train.count()
+    n_syn = train.filter(F.col("synthetic") == 1).count()
+
+    def run(params):
+        fm = MD.fit(family, params, train, n_features=len(used))
+        return (feature_set, family, json.dumps(params, sort_keys=True), n_train, n_syn,
+                _auc(fm.score(val)), _auc(fm.score(test)))
+
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        rows = list(pool.map(run, grid or MD.GRIDS[family]))
+    return spark.createDataFrame(rows, FIT_SCHEMA)
+
+
+def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
+    return fit_family(spark, base, "LogReg")
+
+
+def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    return fit_family(spark, base, "RandomForest")
+
+
+def fit_gradient_boosting(spark: SparkSession, base: str) -> DataFrame:
+    return fit_family(spark, base, "GradientBoosting")
+
+
+def fit_rbf_svm(spark: SparkSession, base: str) -> DataFrame:
+    return fit_family(spark, base, "SVM")
+
+
+# ---------------------------------------------------------------- grid search
+
+GRID_SCHEMA = T.StructType([
+    T.StructField("feature_set", T.StringType()), T.StructField("model", T.StringType()),
+    T.StructField("params", T.StringType()), T.StructField("cv_auc", T.DoubleType()),
+    T.StructField("validation_auc", T.DoubleType()), T.StructField("test_auc", T.DoubleType()),
+    T.StructField("winner", T.IntegerType()),
+])
+
+
+def _fold_matrices(panel: DataFrame, folds: DataFrame, names: list[str], n_folds: int, seed: int):
+    """Per fold: (balanced fold-train matrix, fold-validation matrix), prepared once and
+    materialised; preprocessing and SMOTE are fitted inside the fold's training rows."""
+    from strainscope.operators.smote import smote as oversample
+    from strainscope.session import reliable_checkpoint
+    train = panel.filter(F.col("split") == "train").join(folds.select("student_id", "fold"), "student_id")
+    keep = ["student_id", "week_start", "burnout_risk", "fold"]
+    out = []
+    for f in range(n_folds):
+        fit_rows = train.filter(F.col("fold") != f)
+        matrix, used, _ = prepare_matrix(train, names, fit_rows=fit_rows, keep=keep)
+        matrix = reliable_checkpoint(matrix)
+        fold_train = matrix.filter(F.col("fold") != f).drop("fold")
+        fold_val = matrix.filter(F.col("fold") == f).drop("fold")
+        out.append((reliable_checkpoint(oversample(fold_train, ["student_id", "week_start"], seed=seed)),
+                    fold_val, used))
+    return out
+
+
+def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
+                    feature_sets=("baseline", "multimodal"), n_folds: int = 3,
+                    seed: int = R.DEFAULT_SEED, parallelism: int = FIT_PARALLELISM,
+                    save_root: str | None = None):
+    """Grouped k-fold search per feature set and family; the best candidate (mean fold AUC)
+    is refitted on all training students and scored on validation and test students.
+
+    Returns (results DataFrame, {feature_set: winning FittedModel}).
+    """
+    import json
+    from concurrent.futures import ThreadPoolExecutor
+
+    from strainscope.operators import models as MD
+    grids = grids or MD.GRIDS
+    panel = labelled_with_splits(spark, base, seed)
+    split = panel.select("student_id", "split").distinct()
+    folds = R.group_kfold(panel, split, n_folds=n_folds, seed=seed)
+    rows, winners = [], {}
+    for fs in feature_sets:
+        names = feature_set_names(spark, base, fs)
+        prepared = _fold_matrices(panel, folds, names, n_folds, seed)
+        tasks = [(fam, p, f) for fam in MD.FAMILIES if fam in grids for p in grids[fam]
+                 for f in range(n_folds)]
+
+        def run(task):
+            fam, p, f = task
+            tr, va, used = prepared[f]
+            return task, _auc(MD.fit(fam, p, tr, seed=seed, n_features=len(used)).score(va))
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(run, tasks))
+        train, val, test, used = prepared_splits(panel, names, seed)
+        fam_rows = []
+        for fam in (f for f in MD.FAMILIES if f in grids):
+            scores = []
+            for p in grids[fam]:
+                aucs = [a for (tf, tp, _), a in results if tf == fam and tp == p and a is not None]
+                scores.append((sum(aucs) / len(aucs) if aucs else float("-inf"), p))
+            cv, best = max(scores, key=lambda s: s[0])
+            fm = MD.fit(fam, best, train, seed=seed, n_features=len(used))
+            fam_rows.append([fs, fam, json.dumps(best, sort_keys=True),
+                             cv if cv != float("-inf") else None,
+                             _auc(fm.score(val)), _auc(fm.score(test)), 0, fm])
+        ranked = sorted(range(len(fam_rows)), key=lambda i: (
+            -(fam_rows[i][4] if fam_rows[i][4] is not None else float("-inf")), i))
+        fam_rows[ranked[0]][6] = 1
+        winners[fs] = (fam_rows[ranked[0]][7], used)
+        rows += [tuple(r[:7]) for r in fam_rows]
+        if save_root:
+            save_fitted(spark, fam_rows[ranked[0]][7], used, fs, f"{save_root}/{fs}")
+    return spark.createDataFrame(rows, GRID_SCHEMA), winners
+
+
+def save_fitted(spark: SparkSession, fm, names: list[str], feature_set: str, path: str) -> None:
+    """Save a fitted family model with its ordered feature names and family name."""
+    import json
+    meta = {"family": fm.family, "feature_set": feature_set, "feature_names": names,
+            "params": fm.params}
+    if fm.family == "SVM":
+        meta["fourier_weights"] = fm.extra["W"].tolist()
+        meta["fourier_offsets"] = fm.extra["b"].tolist()
+        meta["platt"] = list(fm.extra["platt"])
+    fm.model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/metadata")
+
+
+def grid_search(spark: SparkSession, base: str) -> DataFrame:
+    """Full search over the four families' grids on both feature sets."""
+    from strainscope.session import new_scratch_path
+    res, _ = run_grid_search(spark, base, save_root=new_scratch_path(spark, "models"))
+    return res
+
+
+# ---------------------------------------------------------------- monotone demo model
+
+MONOTONE_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()), T.StructField("feature_set", T.StringType()),
+    T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
+    T.StructField("weight", T.DoubleType()), T.StructField("intercept", T.DoubleType()),
+    T.StructField("fill_value", T.DoubleType()), T.StructField("center", T.DoubleType()),
+    T.StructField("spread", T.DoubleType()), T.StructField("lower_bound", T.DoubleType()),
+])
+
+
+def fit_monotone(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED,
+                 lower_bounds=DEMO_LOWER_BOUNDS, reg: float = 0.01) -> DataFrame:
+    """Five-feature demo model on all labelled rows (impute, scale, SMOTE, bounded L2
+    logistic regression). Returned in the saved-model parameter layout, so it scores with
+    the same expressions as a loaded model."""
+    from strainscope.operators import models as MD
+    from strainscope.operators.smote import smote as oversample
+    names = list(DEMO_FEATURES)
+    labelled = _labelled(spark, base, names)
+    matrix, used, prep = prepare_matrix(labelled, names)
+    balanced = oversample(matrix, ["student_id", "week_start"], seed=seed)
+    fm = MD.fit_bounded_logistic(balanced, [lower_bounds[names.index(n)] for n in used], reg)
+    w = fm.model.coefficients.toArray()
+    b0 = float(fm.model.intercept)
+    rows = []
+    for i, n in enumerate(used):
+        mean, spread = prep["scaler"][n]
+        rows.append(("demo_monotone", "monotone", i + 1, n, float(w[i]), b0,
+                     float(prep["means"][n]), float(mean), float(spread),
+                     float(lower_bounds[names.index(n)])))
+    return spark.createDataFrame(rows, MONOTONE_SCHEMA)
+
+
+def fit_monotone_logistic(spark: SparkSession, base: str) -> DataFrame:
+    return fit_monotone(spark, base)
