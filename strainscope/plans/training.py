@@ -282,7 +282,7 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
         ranked = sorted(range(len(fam_rows)), key=lambda i: (
             -(fam_rows[i][4] if fam_rows[i][4] is not None else float("-inf")), i))
         fam_rows[ranked[0]][6] = 1
-        winners[fs] = (fam_rows[ranked[0]][7], used)
+        winners[fs] = (fam_rows[ranked[0]][7], used, val, test)
         rows += [tuple(r[:7]) for r in fam_rows]
         if save_root:
             save_fitted(spark, fam_rows[ranked[0]][7], used, fs, f"{save_root}/{fs}")
@@ -346,3 +346,62 @@ def fit_monotone(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED,
 
 def fit_monotone_logistic(spark: SparkSession, base: str) -> DataFrame:
     return fit_monotone(spark, base)
+
+
+# ---------------------------------------------------------------- whole training job
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("feature_set", T.StringType()),
+    T.StructField("model", T.StringType()), T.StructField("params", T.StringType()),
+    T.StructField("cv_auc", T.DoubleType()), T.StructField("validation_auc", T.DoubleType()),
+    T.StructField("test_auc", T.DoubleType()), T.StructField("winner", T.IntegerType()),
+    T.StructField("platt_a", T.DoubleType()), T.StructField("platt_b", T.DoubleType()),
+    T.StructField("calibrated_test_auc", T.DoubleType()),
+    T.StructField("calibrated_test_brier", T.DoubleType()), T.StructField("artifact", T.StringType()),
+])
+
+
+def train_burnout_models(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Answers -> labelled panel -> grid search on both feature sets -> Platt calibration of
+    each winner on validation students -> monotone demo model -> saved artifacts.
+
+    Returns the training report (one row per feature set and family, plus the demo model).
+    """
+    import json
+
+    from strainscope.operators.metrics import apply_platt, fit_platt
+    from strainscope.session import new_scratch_path
+    from strainscope.sources import artifacts
+    out = out_root or new_scratch_path(spark, "burnout-models")
+    results, winners = run_grid_search(spark, base, save_root=f"{out}/models")
+    calib = {}
+    for fs, (fm, used, val, test) in winners.items():
+        sv = fm.score(val).select(F.lit(fs).alias("model"), F.lit(fs).alias("feature_set"),
+                                  "probability", F.col("burnout_risk").alias("y_true"))
+        fits = fit_platt(sv)
+        if fits:
+            st = fm.score(test).select(F.lit(fs).alias("model"), F.lit(fs).alias("feature_set"),
+                                       "probability", "burnout_risk")
+            cal = apply_platt(st, fits)
+            auc = _auc(cal.select(F.col("calibrated").alias("probability"), "burnout_risk"))
+            brier = cal.agg(F.avg((F.col("calibrated") - F.col("burnout_risk")) ** 2)).first()[0]
+            (a, b, _), = fits.values()
+            calib[fs] = (a, b, auc, brier)
+            spark.createDataFrame([(fs, fm.family, a, b)], "feature_set string, model string, a double, b double") \
+                .coalesce(1).write.mode("overwrite").json(f"{out}/models/{fs}/calibration")
+    demo = fit_monotone(spark, base)
+    artifacts.save_model(demo.drop("lower_bound"), f"{out}/demo_monotone")
+    background_sample(spark, base).write.mode("overwrite").option("header", True).csv(f"{out}/background")
+    rows = []
+    for r in results.collect():
+        c = calib.get(r["feature_set"]) if r["winner"] == 1 else None
+        rows.append(("family", r["feature_set"], r["model"], r["params"], r["cv_auc"],
+                     r["validation_auc"], r["test_auc"], r["winner"],
+                     c[0] if c else None, c[1] if c else None, c[2] if c else None,
+                     c[3] if c else None, f"{out}/models/{r['feature_set']}" if r["winner"] == 1 else None))
+    coefs = {r["feature"]: r["weight"] for r in demo.collect()}
+    rows.append(("demo", "monotone", "demo_monotone", json.dumps(coefs, sort_keys=True), None, None, None,
+                 None, None, None, None, None, f"{out}/demo_monotone"))
+    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    return report

@@ -70,3 +70,37 @@ def reliable_checkpoint(df):
     spark = df.sparkSession
     shared_scratch(spark)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Python tasks that call library functions need the package on the executors; this
+    zips it into the shared scratch folder and registers it with ``addPyFile``. Clusters
+    that install the package on every executor can skip it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    scratch = shared_scratch(spark)
+    if "://" in scratch and not scratch.startswith("file:"):
+        # addPyFile serves the archive from the driver to every executor
+        scratch = tempfile.mkdtemp(prefix="run-")
+    target = f"{scratch}/strainscope-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
