@@ -63,14 +63,15 @@ def _state_rows(long_df: DataFrame) -> DataFrame:
     w_chunk = Window.partitionBy(*CHUNK)
     before = (Window.partitionBy(*CHUNK).orderBy("timestamp", "x")
               .rowsBetween(Window.unboundedPreceding, -1))
-    rows = (comp
-            .withColumn("k", F.min("x").over(w_chunk))
-            .withColumn("d", F.col("x") - F.col("k"))
-            .withColumn("n_b", F.coalesce(F.sum("c").over(before), F.lit(0.0)))
-            .withColumn("s_b", F.coalesce(F.sum(F.col("c") * F.col("x")).over(before), F.lit(0.0)))
-            .withColumn("a_b", F.coalesce(F.sum(F.col("c") * F.col("d")).over(before), F.lit(0.0)))
-            .withColumn("q_b", F.coalesce(
-                F.sum(F.col("c") * F.col("d") * F.col("d")).over(before), F.lit(0.0))))
+    comp = comp.withColumn("k", F.min("x").over(w_chunk)).withColumn("d", F.col("x") - F.col("k"))
+    # all running sums in one projection -> a single Window operator over the chunk
+    cd = F.col("c") * F.col("d")
+    rows = comp.select(
+        "*",
+        F.coalesce(F.sum("c").over(before), F.lit(0.0)).alias("n_b"),
+        F.coalesce(F.sum(F.col("c") * F.col("x")).over(before), F.lit(0.0)).alias("s_b"),
+        F.coalesce(F.sum(cd).over(before), F.lit(0.0)).alias("a_b"),
+        F.coalesce(F.sum(cd * F.col("d")).over(before), F.lit(0.0)).alias("q_b"))
 
     weekly = (rows.groupBy(*CHUNK)
               .agg(F.sum("c").alias("n_w"),
@@ -83,17 +84,15 @@ def _state_rows(long_df: DataFrame) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, -1))
     m2_w = F.greatest(F.col("q_w") - F.col("a_w") * F.col("a_w") / F.col("n_w"), F.lit(0.0))
     e_w = (F.col("k_w") - F.col("ks")) + F.col("a_w") / F.col("n_w")
-    prefix = (weekly
-              .withColumn("ks", F.min("k_w").over(w_series))
-              .withColumn("e_w", e_w)
-              .withColumn("m2_w", m2_w)
-              .withColumn("n_p", F.coalesce(F.sum("n_w").over(prior), F.lit(0.0)))
-              .withColumn("s_p", F.coalesce(F.sum("s_w").over(prior), F.lit(0.0)))
-              .withColumn("e_p", F.coalesce(F.sum(F.col("n_w") * F.col("e_w")).over(prior), F.lit(0.0)))
-              .withColumn("q_p", F.coalesce(
-                  F.sum(F.col("m2_w") + F.col("n_w") * F.col("e_w") * F.col("e_w")).over(prior),
-                  F.lit(0.0)))
-              .select(*CHUNK, "ks", "n_p", "s_p", "e_p", "q_p"))
+    weekly = (weekly.withColumn("ks", F.min("k_w").over(w_series))
+              .withColumn("e_w", e_w).withColumn("m2_w", m2_w))
+    prefix = weekly.select(
+        *CHUNK, "ks",
+        F.coalesce(F.sum("n_w").over(prior), F.lit(0.0)).alias("n_p"),
+        F.coalesce(F.sum("s_w").over(prior), F.lit(0.0)).alias("s_p"),
+        F.coalesce(F.sum(F.col("n_w") * F.col("e_w")).over(prior), F.lit(0.0)).alias("e_p"),
+        F.coalesce(F.sum(F.col("m2_w") + F.col("n_w") * F.col("e_w") * F.col("e_w")).over(prior),
+                   F.lit(0.0)).alias("q_p"))
 
     j = rows.join(prefix, CHUNK)
     n_p, n_l = F.col("n_p"), F.col("n_b")
@@ -149,12 +148,16 @@ def weekly_stats_long(long_df: DataFrame, with_z: bool = True) -> DataFrame:
         return g.withColumn("week", iso_week("week_start"))
     rows = _blocks(_state_rows(long_df))
     zs = F.transform(F.sequence("lo", "hi"), _z_of)
+    z1 = _z_of(F.lit(1.0))
     acc0 = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("q"),
                     F.lit(float("-inf")).alias("m"))
     zagg = F.aggregate(zs, acc0, lambda acc, z: F.struct(
         (acc["s"] + z).alias("s"), (acc["q"] + z * z).alias("q"),
         F.greatest(acc["m"], z).alias("m")))
     first_block = F.col("b") == 0
+    # an answer without copies (the common case) needs no generated array
+    single = F.struct(z1.alias("s"), (z1 * z1).alias("q"), z1.alias("m"))
+    zagg = F.when(F.col("c") == 1, single).otherwise(zagg)
     g = (rows.withColumn("zagg", zagg)
          .groupBy(*CHUNK)
          .agg(F.sum(F.when(first_block, F.col("c"))).alias("n"),

@@ -455,3 +455,73 @@ SELECT profile_id, count(DISTINCT round_even(probability, 4)) AS distinct_probab
 FROM ({_GRID_SCORES_SQL}) s
 GROUP BY profile_id
 """
+
+_DEMO_MODEL_SQL = ("(SELECT DISTINCT * FROM model_features "
+                   "WHERE model = 'demo_monotone' AND feature_set = 'monotone')")
+
+_PANEL_DEMO_LONG_SQL = f"""
+SELECT p.student_id, p.week_start, p.week, m.position, m.feature, m.weight, m.intercept,
+       (coalesce(CASE m.feature WHEN 'sleep_deficit' THEN p.sleep_deficit
+                      WHEN 'stress_score' THEN p.stress_score WHEN 'workload_score' THEN p.workload_score
+                      WHEN 'activity_deficit' THEN p.activity_deficit
+                      WHEN 'social_deficit' THEN p.social_deficit END, m.fill_value) - m.center)
+         / m.spread AS z
+FROM ({features.WEEKLY_PANEL_SQL}) p, {_DEMO_MODEL_SQL} m
+"""
+
+SCORE_STUDENT_WEEKS_SQL = f"""
+SELECT student_id, week_start, week, probability,
+  CASE WHEN probability < 0.40 THEN 'Low' WHEN probability < 0.70 THEN 'Moderate' ELSE 'High' END AS risk_band
+FROM (SELECT student_id, week_start, week,
+             1 / (1 + exp(-(max(intercept) + sum(weight * z)))) AS probability
+      FROM ({_PANEL_DEMO_LONG_SQL}) d GROUP BY student_id, week_start, week) s
+"""
+
+EXPLAIN_STUDENT_WEEKS_SQL = f"""
+SELECT student_id, week_start, position, feature, weight * z AS impact, 0.0 AS base_value
+FROM ({_PANEL_DEMO_LONG_SQL}) d
+"""
+
+LINEAR_SHAP_SQL = f"""
+WITH bg AS (SELECT position, avg(z) AS mz FROM ({_PANEL_DEMO_LONG_SQL}) d GROUP BY position),
+     b AS (SELECT max(m.intercept) + sum(m.weight * bg.mz) AS base_value
+           FROM {_DEMO_MODEL_SQL} m JOIN bg USING (position))
+SELECT d.profile_id, d.position, d.feature, d.weight * (d.z - bg.mz) AS impact, b.base_value
+FROM ({_DEMO_LONG_SQL}) d JOIN bg USING (position), b
+"""
+
+_TEMPORAL_PANEL_SQL = f"""
+SELECT p.*, {", ".join(f"l.{c}" for c in temporal.lag_columns())},
+       {", ".join(f"r.{c}" for c in temporal.rolling_columns())}
+FROM ({features.WEEKLY_PANEL_SQL}) p
+JOIN ({features.LAG_DIFFS_SQL}) l USING (student_id, week_start)
+JOIN ({features.ROLLING_STATS_SQL}) r USING (student_id, week_start)
+"""
+
+SCORE_WEEKLY_MULTIMODAL_SQL = f"""
+WITH long AS (
+  UNPIVOT ({_TEMPORAL_PANEL_SQL}) ON COLUMNS(* EXCLUDE (student_id, week, week_start))
+  INTO NAME feature VALUE x),
+m AS (SELECT DISTINCT * FROM model_features WHERE model = 'LogReg' AND feature_set = 'multimodal'
+      AND fill_value IS NOT NULL),
+keys AS (SELECT student_id, week_start, week FROM ({features.WEEKLY_PANEL_SQL}) p),
+s AS (SELECT k.student_id, k.week_start, k.week,
+             1 / (1 + exp(-((SELECT max(intercept) FROM m)
+                  + sum(m.weight * (coalesce(l.x, m.fill_value) - m.center) / m.spread)))) AS probability
+      FROM keys k CROSS JOIN m
+      LEFT JOIN long l ON l.student_id = k.student_id AND l.week_start = k.week_start
+                      AND l.feature = m.feature
+      GROUP BY k.student_id, k.week_start, k.week)
+SELECT student_id, week_start, week, probability,
+  CASE WHEN probability < 0.40 THEN 'Low' WHEN probability < 0.70 THEN 'Moderate' ELSE 'High' END AS risk_band
+FROM s
+"""
+
+APP_RISK_CARDS_SQL = f"""
+SELECT s.profile_id, s.probability, s.risk_band, s.advisory, s.drivers, t.top_factors, r.tips
+FROM ({SCORE_PROFILES_SQL}) s
+JOIN (SELECT profile_id, list(feature ORDER BY abs_rank) AS top_factors
+      FROM ({LINEAR_CONTRIBUTIONS_SQL}) c WHERE abs_rank <= {TOP_FACTORS} GROUP BY profile_id) t
+  USING (profile_id)
+JOIN ({RECOMMENDATIONS_SQL}) r USING (profile_id)
+"""
