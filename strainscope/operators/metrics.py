@@ -32,8 +32,11 @@ def scored(pred: DataFrame) -> DataFrame:
 
 
 def _bucket(score):
-    b = F.floor(F.col(score) * SCORE_BUCKETS).cast("long")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(SCORE_BUCKETS - 1))
+    """Monotone bucket of a score in [0, 1]; out-of-range scores clamp, NaN sorts last."""
+    s = F.col(score)
+    b = F.floor(F.least(F.greatest(s, F.lit(0.0)), F.lit(1.0)) * SCORE_BUCKETS).cast("long")
+    return F.when(F.isnan(s), F.lit(SCORE_BUCKETS - 1)).otherwise(
+        F.least(b, F.lit(SCORE_BUCKETS - 1)))
 
 
 def score_counts(rows: DataFrame, group: list[str], score: str = "probability",
