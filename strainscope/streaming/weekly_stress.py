@@ -30,6 +30,7 @@ SOURCE_SCHEMA = T.StructType([
     T.StructField("null", T.StringType()),
 ])
 KEYS = ["student_id", "week_start"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUTPUT = ["student_id", "week_start", "week", "stress_mean", "stress_std", "stress_max", "stress_count"]
 
 
@@ -56,6 +57,9 @@ def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str
           source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the query; ``available_now`` processes what has arrived and stops."""
     ensure_utc(spark)
+    # state grows with the number of student-weeks (no watermark): keep it in RocksDB
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = (spark.readStream.schema(SOURCE_SCHEMA).format(source_format)
               .option("maxFilesPerTrigger", 64).load(source_dir))
     w = (weekly_stress_stream(stream).writeStream
