@@ -62,15 +62,21 @@ def standardized(x: Column, t: LinearTerm) -> Column:
     return (filled - F.lit(float(t.center))) / F.lit(float(t.spread))
 
 
+def _weight(t: LinearTerm) -> Column:
+    return F.lit(None).cast("double") if t.weight is None else F.lit(float(t.weight))
+
+
 def impact(x: Column, t: LinearTerm) -> Column:
-    return F.lit(float(t.weight or 0.0)) * standardized(x, t)
+    """weight * z; NULL for a term without a weight."""
+    return _weight(t) * standardized(x, t)
 
 
 def log_odds(values: dict[str, Column], m: LinearModel, drop_unfilled: bool = False) -> Column:
-    """intercept + sum of weight * z over the model's terms; ``values`` maps name -> column."""
+    """intercept + sum of weight * z over the weighted terms; ``values`` maps name -> column."""
     out = F.lit(float(m.intercept or 0.0))
     for t in m.scoring_terms(drop_unfilled):
-        out = out + impact(values[t.feature], t)
+        if t.weight is not None:
+            out = out + impact(values[t.feature], t)
     return out
 
 
@@ -95,7 +101,7 @@ def contribution_array(values: dict[str, Column], m: LinearModel, drop_unfilled:
         if offsets is not None:
             z = z - F.lit(float(offsets[t.feature]))
         items.append(F.struct(F.lit(t.position).alias("position"), F.lit(t.feature).alias("feature"),
-                              (F.lit(float(t.weight or 0.0)) * z).alias("impact")))
+                              (_weight(t) * z).alias("impact")))
     return F.array(*items)
 
 
@@ -103,19 +109,27 @@ def _cmp(a: Column, b: Column) -> Column:
     return F.when(a < b, F.lit(-1)).when(a > b, F.lit(1)).otherwise(F.lit(0))
 
 
+def _by_key(key, descending: bool):
+    """Comparator on key (NULL last either way), then on position."""
+    sign = -1 if descending else 1
+
+    def cmp(l, r):
+        a, b = key(l), key(r)
+        return (F.when(a.isNull() & b.isNotNull(), F.lit(1))
+                .when(a.isNotNull() & b.isNull(), F.lit(-1))
+                .when(a < b, F.lit(-sign)).when(a > b, F.lit(sign))
+                .otherwise(_cmp(l["position"], r["position"])))
+    return cmp
+
+
 def sort_by_abs_impact(arr: Column) -> Column:
-    """Largest |impact| first; ties to the lower position."""
-    return F.array_sort(arr, lambda l, r: F.when(F.abs(l["impact"]) > F.abs(r["impact"]), F.lit(-1))
-                        .when(F.abs(l["impact"]) < F.abs(r["impact"]), F.lit(1))
-                        .otherwise(_cmp(l["position"], r["position"])))
+    """Largest |impact| first; ties to the lower position; NULL impacts last."""
+    return F.array_sort(arr, _by_key(lambda e: F.abs(e["impact"]), descending=True))
 
 
 def sort_by_impact(arr: Column, descending: bool) -> Column:
-    """By signed impact (ascending or descending); ties to the lower position."""
-    sign = -1 if descending else 1
-    return F.array_sort(arr, lambda l, r: F.when(l["impact"] < r["impact"], F.lit(-sign))
-                        .when(l["impact"] > r["impact"], F.lit(sign))
-                        .otherwise(_cmp(l["position"], r["position"])))
+    """By signed impact (ascending or descending); ties to the lower position; NULLs last."""
+    return F.array_sort(arr, _by_key(lambda e: e["impact"], descending))
 
 
 def background_offsets(background: DataFrame, m: LinearModel, drop_unfilled: bool = False,
