@@ -294,3 +294,18 @@ def test_platt_matches_newton_reference(spark):
         da, db = np.linalg.solve(H, -g)
         aa, bb = aa + da, bb + db
     assert n == 300 and abs(a - aa) < 1e-6 and abs(b - bb) < 1e-6
+
+
+def test_terms_without_weight_give_null_impacts_ranked_last(spark):
+    from strainscope.operators import linear as L
+    m = L.LinearModel("m", "s", -1.0, (
+        L.LinearTerm(1, "a", None, 0.0, 0.0, 1.0),
+        L.LinearTerm(2, "b", 2.0, 0.0, 0.0, 1.0),
+        L.LinearTerm(3, "c", -3.0, None, 0.0, 1.0)))
+    df = spark.createDataFrame([(1.0, 1.0, None)], "a double, b double, c double")
+    vals = {n: F.col(n) for n in "abc"}
+    r = df.select(L.log_odds(vals, m).alias("lo"),
+                  L.sort_by_abs_impact(L.contribution_array(vals, m)).alias("s")).first()
+    assert r["lo"] is None  # missing c without a fill value leaves the score undefined
+    assert [e["position"] for e in r["s"]] == [2, 1, 3]
+    assert r["s"][1]["impact"] is None
