@@ -25,6 +25,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _all_digits(s: Column) -> Column:
+    """Non-empty and only ASCII digits (a character check, no regular expression)."""
+    return (F.length(s) > 0) & (F.translate(s, "0123456789", "") == F.lit(""))
+
+
 def coerce_numeric(c) -> Column:
     """String answer -> double; anything that is not a decimal literal -> NULL.
 
@@ -33,7 +38,9 @@ def coerce_numeric(c) -> Column:
     """
     s = F.trim(_col(c))
     v = s.try_cast("double")
-    ok = s.rlike(NUMERIC_PATTERN) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    # plain digits (the common answer) need no pattern match
+    literal = F.when(_all_digits(s), F.lit(True)).otherwise(s.rlike(NUMERIC_PATTERN))
+    ok = v.isNotNull() & literal & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(ok, v)
 
 
@@ -44,9 +51,8 @@ def epoch_to_timestamp(c) -> Column:
     zeros are allowed; signs, fractions, exponents and hex are not.
     """
     s = F.trim(_col(c))
-    digits = F.regexp_replace(s, r"^0+", "")
-    seconds = F.when(F.length(digits) == 0, F.lit(0)).otherwise(digits.try_cast("bigint"))
-    ok = s.rlike(EPOCH_PATTERN) & (F.length(digits) <= 10) & (seconds < F.lit(EPOCH_LIMIT))
+    seconds = s.try_cast("bigint")
+    ok = _all_digits(s) & seconds.isNotNull() & (seconds < F.lit(EPOCH_LIMIT))
     return F.when(ok, F.timestamp_seconds(seconds))
 
 

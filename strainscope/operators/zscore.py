@@ -56,7 +56,11 @@ def _div(a: Column, b: Column) -> Column:
 
 def _state_rows(long_df: DataFrame) -> DataFrame:
     """Distinct answers with multiplicity and the running state before each of them."""
+    # the chunk keys are never NULL here; stating it keeps both consumers of the
+    # compressed rows identical, so their shuffle is planned once and reused
     comp = (long_df.withColumn("week_start", week_start("timestamp"))
+            .filter(F.col("signal").isNotNull() & F.col("student_id").isNotNull()
+                    & F.col("week_start").isNotNull())
             .groupBy(*CHUNK, "timestamp", "x")
             .agg(F.count(F.lit(1)).cast("double").alias("c")))
 
