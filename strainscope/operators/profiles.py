@@ -25,7 +25,7 @@ PROFILE_FEATURES = ("sleep_mean", "stress_mean", "workload_mean", "recovery_mean
                     "sleep_deficit", "stress_score", "workload_score", "social_deficit",
                     "stress_workload_int", "activity_deficit", "isolation_flag", "strain_index")
 
-# Risk-driver rules in the app's fixed order: (code, kind, input, threshold or level).
+# Risk-driver codes in the app's fixed order.
 DRIVER_CODES = ("sleep", "stress", "workload", "activity", "social")
 
 

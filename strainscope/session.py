@@ -78,9 +78,10 @@ _SHIPPED: set[int] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
-    Python tasks that call library functions need the package on the executors; this
-    zips it into the shared scratch folder and registers it with ``addPyFile``. Clusters
-    that install the package on every executor can skip it.
+    Python tasks that call library functions need the package on the executors. When
+    the shared scratch folder is a local path (single machine, tests) this zips the
+    package there and registers it with ``addPyFile``; on a cluster with a distributed
+    scratch folder the package is expected to be installed on the executors.
     """
     import os
     import zipfile
@@ -92,8 +93,8 @@ def ship_library(spark: SparkSession) -> None:
     root = os.path.dirname(pkg_dir)
     scratch = shared_scratch(spark)
     if "://" in scratch and not scratch.startswith("file:"):
-        # addPyFile serves the archive from the driver to every executor
-        scratch = tempfile.mkdtemp(prefix="run-")
+        _SHIPPED.add(id(sc))
+        return
     target = f"{scratch}/strainscope-{uuid.uuid4().hex[:8]}.zip"
     local = target[len("file:"):] if target.startswith("file:") else target
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:

@@ -17,6 +17,7 @@ SCHEMA = "source_file string, resp_time string, level string, location string, `
 
 
 def _answers(spark, n, seed, first_day=0):
+    """Raw stress records made up for the test (random times, levels and repeats)."""
     rnd = random.Random(seed)
     base = 1767225600 + first_day * 86400
     rows = []
