@@ -9,10 +9,11 @@ recomputes *whole students*, and only the students the increment touches:
 * the touched students' weekly rows are rebuilt from their full history with the same
   scalable z-score operator as the batch job; other students' rows are copied as they
   were;
-* the result is written as a new snapshot folder, and only then a commit record naming
-  the snapshot and the merged increments is written. Readers follow the newest complete
-  commit, so a merge that fails half-way leaves the table as it was, a restart resumes
-  after the last committed increment, and re-merging a committed increment is a no-op.
+* the table is stored in the same student-hash buckets; a merge writes new versions of
+  the touched buckets only, and then a commit record naming every bucket's current
+  folder and the merged increments. Readers follow the newest complete commit, so a
+  merge that fails half-way leaves the table as it was, a restart resumes after the last
+  committed increment, and re-merging a committed increment is a no-op.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ TABLE_COLUMNS = ["student_id", "week_start", "week", *stat_columns("stress")]
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("increments", T.ArrayType(T.StringType())),
-    T.StructField("snapshot", T.StringType()),
+    T.StructField("buckets", T.ArrayType(T.StructType([
+        T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType())]))),
 ])
 
 
@@ -59,11 +61,21 @@ class WeeklyStressStore:
         head = self._head()
         return set(head["increments"]) if head else set()
 
-    def table(self) -> DataFrame:
-        head = self._head()
-        if head is None:
+    @staticmethod
+    def _bucket_map(head) -> dict[int, str]:
+        return {e["bucket"]: e["path"] for e in head["buckets"]} if head and head["buckets"] else {}
+
+    def _bucket_paths(self, head, buckets=None) -> list[str]:
+        return [p for b, p in sorted(self._bucket_map(head).items()) if buckets is None or b in buckets]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], weekly_table_schema())
-        return self.spark.read.parquet(head["snapshot"]).select(*TABLE_COLUMNS)
+        return self.spark.read.schema(weekly_table_schema()).parquet(*paths).select(*TABLE_COLUMNS)
+
+    def table(self) -> DataFrame:
+        """The table as of the newest complete commit."""
+        return self._read(self._bucket_paths(self._head()))
 
     # -- merge ---------------------------------------------------------------------
     def _bucket(self):
@@ -92,11 +104,21 @@ class WeeklyStressStore:
                            & F.col("bucket").isin(buckets))
                    .join(touched, "student_id", "left_semi"))
         rebuilt = weekly_stress(history).select(*TABLE_COLUMNS)
-        old = self.table()
+        # only the touched buckets get a new version: their untouched students are copied
+        old = self._read(self._bucket_paths(head, set(buckets)))
         kept = old.join(touched, "student_id", "left_anti")
-        snapshot = f"{self.root}/snapshots/v={version}"
-        kept.unionByName(rebuilt).write.mode("overwrite").parquet(snapshot)
-        commit = self.spark.createDataFrame([(version, merged, snapshot)], COMMIT_SCHEMA)
+        version_dir = f"{self.root}/table/v={version}"
+        (kept.unionByName(rebuilt).withColumn("bucket", self._bucket())
+         .write.mode("overwrite").partitionBy("bucket").parquet(version_dir))
+        current = self._bucket_map(head)
+        for b in buckets:
+            current[b] = f"{version_dir}/bucket={b}"
+        # a touched bucket may end up empty (no timed answers); keep only written folders
+        written = {r["bucket"] for r in self.spark.read.parquet(version_dir).select("bucket").distinct().collect()} \
+            if buckets else set()
+        current = {b: p for b, p in current.items() if b not in buckets or b in written}
+        entries = [(b, p) for b, p in sorted(current.items())]
+        commit = self.spark.createDataFrame([(version, merged, entries)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
         return True
 
