@@ -263,7 +263,10 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
         def run(task):
             fam, p, f = task
             tr, va, used = prepared[f]
-            return task, _auc(MD.fit(fam, p, tr, seed=seed, n_features=len(used)).score(va))
+            try:
+                return task, _auc(MD.fit(fam, p, tr, seed=seed, n_features=len(used)).score(va))
+            except MD.SingleClassError:
+                return task, None      # a fold whose training students hold one class
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = list(pool.map(run, tasks))
