@@ -83,3 +83,25 @@ def test_splits_and_folds_never_share_students(spark, small_dir):
     assert (per_student["n"] == 1).all()
     folds = TR.group_kfold(spark, small_dir).toPandas()
     assert folds["student_id"].is_unique and set(folds["fold"]) <= {0, 1, 2}
+
+
+def test_split_counts_and_fold_totals_follow_the_rules(spark, small_dir):
+    import math
+    from strainscope.plans import features
+    lab = features.burnout_label(spark, small_dir).toPandas()
+    sp = TR.group_split(spark, small_dir).toPandas()
+    n = lab["student_id"].nunique()
+    n_test = math.ceil(0.2 * n)
+    n_val = math.ceil(0.25 * (n - n_test))
+    counts = sp["split"].value_counts().to_dict()
+    assert counts.get("test") == n_test and counts.get("validation", 0) == n_val
+    assert set(sp["student_id"]) == set(lab["student_id"])
+    folds = TR.group_kfold(spark, small_dir).toPandas()
+    train = set(sp.loc[sp["split"] == "train", "student_id"])
+    sizes = sorted(lab[lab["student_id"].isin(train)].groupby("student_id").size().tolist(), reverse=True)
+    totals = [0, 0, 0]
+    for s in sizes:
+        f = min(range(3), key=lambda i: (totals[i], i))
+        totals[f] += s
+    assert sorted(folds.groupby("fold")["rows"].sum().tolist()) == sorted(t for t in totals if t > 0)
+    assert set(folds["student_id"]) == train
