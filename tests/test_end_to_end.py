@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from strainscope.operators import clean, linear as L, models as MD, prepare as R, target, temporal, weekly

@@ -5,12 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
 
 from strainscope.plans import ingest as I
 from strainscope.sources import artifacts
-from strainscope.sources.responses import read_modalities, read_responses
+from strainscope.sources.responses import read_modalities
 
 
 def _write(folder, name, records):

@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strainscope.functions.parsing import coerce_numeric, epoch_to_timestamp, iso_week, week_start
 from strainscope.operators import metrics as M

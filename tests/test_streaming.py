@@ -6,7 +6,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from strainscope.operators.clean import clean_stress
 from strainscope.operators.weekly import weekly_stress
