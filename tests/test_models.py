@@ -105,3 +105,18 @@ def test_split_counts_and_fold_totals_follow_the_rules(spark, small_dir):
         totals[f] += s
     assert sorted(folds.groupby("fold")["rows"].sum().tolist()) == sorted(t for t in totals if t > 0)
     assert set(folds["student_id"]) == train
+
+
+def test_smote_neighbours_exact_in_ten_dimensions(spark):
+    from strainscope.operators.smote import _neighbour_lists
+    rng = np.random.default_rng(4)
+    pts = rng.normal(size=(60, 10)) * np.linspace(3, 0.2, 10)   # correlated spread
+    rows = [(f"p{i}", [float(v) for v in p], 1) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "pkey string, features array<double>, mult long")
+    got = {r["pkey"]: r["neighbours"] for r in _neighbour_lists(df, 5).collect()}
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    for i in range(len(pts)):
+        want = np.sort(d[i])[:5]
+        have = sorted(e["d"] for e in got[f"p{i}"])
+        assert np.allclose(have, want, atol=1e-9)
