@@ -275,7 +275,7 @@ def test_background_sample_size_and_determinism(spark):
         b.sort_values(["student_id", "week_start"]))
 
 
-def test_platt_matches_newton_reference(spark):
+def test_platt_matches_plain_newton_fit(spark):
     rnd = np.random.default_rng(5)
     f = rnd.uniform(0, 1, 300).round(3)
     y = (rnd.uniform(0, 1, 300) < f).astype(int)
