@@ -259,6 +259,8 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
         prepared = _fold_matrices(panel, folds, names, n_folds, seed)
         tasks = [(fam, p, f) for fam in MD.FAMILIES if fam in grids for p in grids[fam]
                  for f in range(n_folds)]
+        # longest fits first, so the slowest candidates do not start last
+        tasks.sort(key=lambda t: -_fit_cost(t[0], t[1]))
 
         def run(task):
             fam, p, f = task
@@ -271,17 +273,24 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results = list(pool.map(run, tasks))
         train, val, test, used = prepared_splits(panel, names, seed)
-        fam_rows = []
+        best = []
         for fam in (f for f in MD.FAMILIES if f in grids):
             scores = []
             for p in grids[fam]:
                 aucs = [a for (tf, tp, _), a in results if tf == fam and tp == p and a is not None]
                 scores.append((sum(aucs) / len(aucs) if aucs else float("-inf"), p))
-            cv, best = max(scores, key=lambda s: s[0])
-            fm = MD.fit(fam, best, train, seed=seed, n_features=len(used))
-            fam_rows.append([fs, fam, json.dumps(best, sort_keys=True),
-                             cv if cv != float("-inf") else None,
-                             _auc(fm.score(val)), _auc(fm.score(test)), 0, fm])
+            cv, params = max(scores, key=lambda s: s[0])
+            best.append((fam, params, cv))
+
+        def refit(item):
+            fam, params, cv = item
+            fm = MD.fit(fam, params, train, seed=seed, n_features=len(used))
+            return [fs, fam, json.dumps(params, sort_keys=True), cv if cv != float("-inf") else None,
+                    _auc(fm.score(val)), _auc(fm.score(test)), 0, fm]
+
+        # the families' refits are independent: run them concurrently as well
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fam_rows = list(pool.map(refit, best))
         ranked = sorted(range(len(fam_rows)), key=lambda i: (
             -(fam_rows[i][4] if fam_rows[i][4] is not None else float("-inf")), i))
         fam_rows[ranked[0]][6] = 1
@@ -292,6 +301,15 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
     return spark.createDataFrame(rows, GRID_SCHEMA), winners
 
 
+def _fit_cost(family: str, params: dict) -> float:
+    """Rough relative cost of one fit, used only to order the work."""
+    if family == "RandomForest":
+        return params["n_estimators"] * (params["max_depth"] or 30)
+    if family == "GradientBoosting":
+        return params["n_estimators"] * params["max_depth"] * 4
+    return 50.0 if family == "SVM" else 10.0
+
+
 def save_fitted(spark: SparkSession, fm, names: list[str], feature_set: str, path: str) -> None:
     """Save a fitted family model with its ordered feature names and family name."""
     import json

@@ -120,3 +120,16 @@ def test_smote_neighbours_exact_in_ten_dimensions(spark):
         want = np.sort(d[i])[:5]
         have = sorted(e["d"] for e in got[f"p{i}"])
         assert np.allclose(have, want, atol=1e-9)
+
+
+def test_grid_search_mechanics_on_a_small_grid(spark, small_dir, tmp_path):
+    grids = {"LogReg": [{"C": 0.1}, {"C": 1.0}],
+             "RandomForest": [{"n_estimators": 10, "max_depth": 3, "min_samples_split": 2}]}
+    res, winners = TR.run_grid_search(spark, small_dir, grids=grids, save_root=str(tmp_path / "m"))
+    r = res.toPandas()
+    assert set(r["feature_set"]) == {"baseline", "multimodal"}
+    assert (r.groupby("feature_set")["winner"].sum() == 1).all()
+    assert set(r["model"]) == {"LogReg", "RandomForest"}
+    assert set(winners) == {"baseline", "multimodal"}
+    meta = spark.read.text(str(tmp_path / "m" / "baseline" / "metadata")).first()[0]
+    assert '"feature_names"' in meta
