@@ -129,10 +129,12 @@ def _platt_fits(pred: DataFrame) -> dict:
     return M.fit_platt(rows)
 
 
-def platt_calibration(spark: SparkSession, base: str) -> DataFrame:
+def platt_calibration(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Sigmoid parameters per model from validation students, saved as a small table."""
     fits = _platt_fits(_pred(spark, base))
-    return spark.createDataFrame([(k[0], k[1], float(a), float(b), int(n))
-                                  for k, (a, b, n) in sorted(fits.items())], PLATT_SCHEMA)
+    params = spark.createDataFrame([(k[0], k[1], float(a), float(b), int(n))
+                                    for k, (a, b, n) in sorted(fits.items())], PLATT_SCHEMA)
+    return write_table(params.coalesce(1), "calibration", fmt="json", path=path, schema=PLATT_SCHEMA)
 
 
 def apply_calibration(spark: SparkSession, base: str) -> DataFrame:

@@ -44,11 +44,14 @@ def clean_sleep(spark: SparkSession, base: str) -> DataFrame:
     return load_clean(spark, base)[2]
 
 
-def rejected_responses(spark: SparkSession, base: str) -> DataFrame:
+def rejected_responses(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every dropped raw record with its reason, written to a quarantine table."""
+    from strainscope.plans.io import write_table
     ensure_utc(spark)
-    return clean.rejected_responses(raw_answers(spark, base, "Stress"),
-                                    raw_answers(spark, base, "Activity"),
-                                    raw_answers(spark, base, "Sleep"))
+    rejected = clean.rejected_responses(raw_answers(spark, base, "Stress"),
+                                        raw_answers(spark, base, "Activity"),
+                                        raw_answers(spark, base, "Sleep"))
+    return write_table(rejected, "quarantine", path=quarantine_path)
 
 
 # ---------------------------------------------------------------- scalar rules, per distinct input
@@ -210,9 +213,14 @@ def labelled_panel(spark: SparkSession, base: str, with_temporal: bool = True):
     return labelled, fit
 
 
-def burnout_label(spark: SparkSession, base: str) -> DataFrame:
+def burnout_label(spark: SparkSession, base: str, info_path: str | None = None) -> DataFrame:
+    """Labels of every student-week with a future; the fitted one-row label info is
+    written beside them (thresholds are fitted once, on all rows)."""
+    from strainscope.plans.io import write_table
     fv = _fitted_future_values(spark, base)
     fit, _ = target.fit_label(fv)
+    write_table(target.info_frame(spark, fit), "label_info", fmt="json", path=info_path,
+                schema=target.INFO_SCHEMA)
     return target.apply_label(fv, fit).select(*KEYS, "week", "burnout_risk")
 
 
