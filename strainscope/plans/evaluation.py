@@ -262,3 +262,43 @@ SELECT probability,
        CASE WHEN probability < 0.33 THEN 'LOW' WHEN probability > 0.66 THEN 'HIGH' ELSE 'MEDIUM' END AS diagnostic_band
 FROM (SELECT DISTINCT probability FROM predictions WHERE probability IS NOT NULL) p
 """
+
+# Newton's method on the Platt objective, iterated in a recursive CTE from the same start.
+_PLATT_ROWS = f"""
+SELECT model, feature_set, probability AS f, y_true,
+       CASE WHEN y_true = 1 THEN (n1 + 1.0) / (n1 + 2.0) ELSE 1.0 / (n0 + 2.0) END AS t
+FROM (SELECT *, count_if(y_true = 1) OVER g AS n1, count_if(y_true = 0) OVER g AS n0
+      FROM {_SCORED} s WHERE split = 'validation' WINDOW g AS (PARTITION BY model, feature_set)) x
+WHERE n1 > 0 AND n0 > 0
+"""
+
+PLATT_CALIBRATION_SQL = f"""
+WITH RECURSIVE d AS ({_PLATT_ROWS}),
+start AS (SELECT model, feature_set, 0.0::DOUBLE AS a,
+                 ln((count_if(y_true = 0) + 1.0) / (count_if(y_true = 1) + 1.0)) AS b, count(*) AS n_rows
+          FROM d GROUP BY ALL),
+it(k, model, feature_set, a, b) AS (
+  SELECT 0, model, feature_set, a, b FROM start
+  UNION ALL
+  SELECT k + 1, model, feature_set,
+         a - (hbb * ga - hab * gb) / (haa * hbb - hab * hab),
+         b - (-hab * ga + haa * gb) / (haa * hbb - hab * hab)
+  FROM (SELECT it.k, it.model, it.feature_set, it.a, it.b,
+               sum((d.t - q) * d.f) AS ga, sum(d.t - q) AS gb,
+               sum(q * (1 - q) * d.f * d.f) + 1e-12 AS haa, sum(q * (1 - q) * d.f) AS hab,
+               sum(q * (1 - q)) + 1e-12 AS hbb
+        FROM it JOIN (SELECT *, 0 AS z FROM d) d USING (model, feature_set),
+             LATERAL (SELECT 1 / (1 + exp(it.a * d.f + it.b)) AS q) qq
+        WHERE it.k < 40
+        GROUP BY it.k, it.model, it.feature_set, it.a, it.b) s)
+SELECT it.model, it.feature_set, it.a, it.b, start.n_rows
+FROM it JOIN start USING (model, feature_set) WHERE k = 40
+"""
+
+APPLY_CALIBRATION_SQL = f"""
+SELECT p.model, p.feature_set, p.student_id, p.week_start, p.probability,
+       1 / (1 + exp(c.a * p.probability + c.b)) AS calibrated
+FROM (SELECT DISTINCT * FROM predictions) p
+JOIN ({PLATT_CALIBRATION_SQL}) c USING (model, feature_set)
+WHERE p.split = 'test' AND p.probability IS NOT NULL
+"""

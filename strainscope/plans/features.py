@@ -476,3 +476,14 @@ def build_training_panel(spark: SparkSession, base: str, out_path: str | None =
     from strainscope.plans.io import write_table
     labelled, _ = labelled_panel(spark, base, with_temporal=True)
     return write_table(labelled, "training_panel", path=out_path)
+
+BUILD_TRAINING_PANEL_SQL = f"""
+SELECT p.*, {", ".join(f"l.{c}" for c in temporal.lag_columns())},
+       {", ".join(f"r.{c}" for c in temporal.rolling_columns())},
+       {", ".join(f"f.{s}_count_is_low" for s in weekly.SIGNALS)}, b.burnout_risk
+FROM ({WEEKLY_PANEL_SQL}) p
+JOIN ({LAG_DIFFS_SQL}) l USING (student_id, week_start)
+JOIN ({ROLLING_STATS_SQL}) r USING (student_id, week_start)
+JOIN ({LOW_COUNT_FLAGS_SQL}) f USING (student_id, week_start)
+JOIN ({BURNOUT_LABEL_SQL}) b USING (student_id, week_start)
+"""
