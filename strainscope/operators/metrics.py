@@ -3,9 +3,10 @@ onsets and early detection, and Platt calibration.
 
 Ranking metrics never sort a whole model's rows in one task: rows are first reduced
 to (group, score) -> positive and negative counts (map-side combine), and the running
-counts "below each score" are a two-level prefix: score buckets give per-bucket totals
-(a window over at most ``SCORE_BUCKETS`` rows per group), and a window inside each
-(group, bucket) gives the running count within it.
+counts "below each score" are a two-level prefix: score buckets (edges at approximate
+quantiles of the group's distinct scores) give per-bucket totals (a window over at most
+``SCORE_BUCKETS`` rows per group), and a window inside each (group, bucket) gives the
+running count within it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 GROUP = ["model", "feature_set", "split"]
 MODEL = ["model", "feature_set"]
 FAMILY_ORDER = ("LogReg", "RandomForest", "GradientBoosting", "SVM")
-SCORE_BUCKETS = 4096
+SCORE_BUCKETS = 1024
 
 
 def deduplicated(pred: DataFrame) -> DataFrame:
@@ -31,21 +32,19 @@ def scored(pred: DataFrame) -> DataFrame:
     return deduplicated(pred).filter(F.col("y_true").isNotNull() & F.col("probability").isNotNull())
 
 
-def _bucket(score):
-    """Monotone bucket of a score in [0, 1]; out-of-range scores clamp, NaN sorts last."""
-    s = F.col(score)
-    b = F.floor(F.least(F.greatest(s, F.lit(0.0)), F.lit(1.0)) * SCORE_BUCKETS).cast("long")
-    return F.when(F.isnan(s), F.lit(SCORE_BUCKETS - 1)).otherwise(
-        F.least(b, F.lit(SCORE_BUCKETS - 1)))
-
-
 def score_counts(rows: DataFrame, group: list[str], score: str = "probability",
                  label: str = "y_true") -> DataFrame:
     """Per (group, distinct score): pos, neg, and pos_below / neg_below (strictly lower)."""
     c = (rows.groupBy(*group, score)
          .agg(F.count_if(F.col(label) == 1).alias("pos"),
-              F.count_if(F.col(label) == 0).alias("neg"))
-         .withColumn("bucket", _bucket(score)))
+              F.count_if(F.col(label) == 0).alias("neg")))
+    # bucket edges: approximate quantiles of each group's distinct scores, so buckets
+    # stay small whatever the score distribution; the bucket index is monotone in score
+    qs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
+    edges = c.groupBy(*group).agg(F.percentile_approx(score, qs, 10 * SCORE_BUCKETS).alias("edges"))
+    c = (c.join(edges, group)
+         .withColumn("bucket", F.size(F.filter("edges", lambda e: e < F.col(score))))
+         .drop("edges"))
     totals = (c.groupBy(*group, "bucket")
               .agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg")))
     prior_b = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -308,3 +308,21 @@ def test_terms_without_weight_give_null_impacts_ranked_last(spark):
     assert r["lo"] is None  # missing c without a fill value leaves the score undefined
     assert [e["position"] for e in r["s"]] == [2, 1, 3]
     assert r["s"][1]["impact"] is None
+
+
+def test_ranking_metrics_on_concentrated_scores_match_brute_force(spark):
+    rnd = np.random.default_rng(9)
+    s = np.round(0.5 + rnd.uniform(0, 1e-4, 3000), 9)
+    s[:50] = 0.5          # ties
+    s[50:60] = 1.7        # out of the usual range
+    y = (rnd.uniform(size=3000) < 0.3).astype(int)
+    df = spark.createDataFrame([("m", float(a), int(b)) for a, b in zip(s, y)],
+                               "g string, probability double, y_true int")
+    r = M.ranking_metrics(df, group=["g"]).first()
+    pos, neg = s[y == 1], s[y == 0]
+    auc = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+    ap = 0.0
+    for t in np.unique(s)[::-1]:
+        sel = s >= t
+        ap += ((y[s == t] == 1).sum() / len(pos)) * (y[sel].sum() / sel.sum())
+    assert abs(r["auc"] - auc) < 1e-12 and abs(r["ap"] - ap) < 1e-12
