@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 GROUP = ["model", "feature_set", "split"]
 MODEL = ["model", "feature_set"]
 FAMILY_ORDER = ("LogReg", "RandomForest", "GradientBoosting", "SVM")
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 256
 
 
 def deduplicated(pred: DataFrame) -> DataFrame:
