@@ -216,11 +216,11 @@ def labelled_panel(spark: SparkSession, base: str, with_temporal: bool = True):
 def burnout_label(spark: SparkSession, base: str, info_path: str | None = None) -> DataFrame:
     """Labels of every student-week with a future; the fitted one-row label info is
     written beside them (thresholds are fitted once, on all rows)."""
-    from strainscope.plans.io import write_table
+    from strainscope.session import new_scratch_path
     fv = _fitted_future_values(spark, base)
     fit, _ = target.fit_label(fv)
-    write_table(target.info_frame(spark, fit), "label_info", fmt="json", path=info_path,
-                schema=target.INFO_SCHEMA)
+    (target.info_frame(spark, fit).coalesce(1).write.mode("overwrite")
+     .json(info_path or new_scratch_path(spark, "label_info")))
     return target.apply_label(fv, fit).select(*KEYS, "week", "burnout_risk")
 
 
