@@ -7,7 +7,8 @@ scan is split:
 
 1. Exact repeats ``(signal, student, week, time, value)`` are collapsed into one row
    with a multiplicity ``c`` by an aggregation with map-side combine, so groups of
-   copies never travel whole through a shuffle.
+   copies never travel whole through a shuffle. The collapsed table is written once to
+   the shared folder; both later steps read it.
 2. Each student-week is a chunk. A window over the chunk's distinct answers gives the
    running state (count, mean, M2) *within* the week.
 3. Weekly chunk states are merged across weeks with a window over the much smaller
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainscope.functions.parsing import iso_week, week_start
+from strainscope.session import reliable_checkpoint
 
 # Repeats of one answer evaluated per generated array; bounds per-row memory.
 REPEAT_BLOCK = 4096
@@ -56,13 +58,14 @@ def _div(a: Column, b: Column) -> Column:
 
 def _state_rows(long_df: DataFrame) -> DataFrame:
     """Distinct answers with multiplicity and the running state before each of them."""
-    # the chunk keys are never NULL here; stating it keeps both consumers of the
-    # compressed rows identical, so their shuffle is planned once and reused
     comp = (long_df.withColumn("week_start", week_start("timestamp"))
             .filter(F.col("signal").isNotNull() & F.col("student_id").isNotNull()
                     & F.col("week_start").isNotNull())
             .groupBy(*CHUNK, "timestamp", "x")
             .agg(F.count(F.lit(1)).cast("double").alias("c")))
+    # two consumers read the collapsed answers (running sums per chunk and the weekly
+    # prefix); writing them once keeps the raw scan, parsing and collapse to a single pass
+    comp = reliable_checkpoint(comp, "collapsed-answers")
 
     w_chunk = Window.partitionBy(*CHUNK)
     before = (Window.partitionBy(*CHUNK).orderBy("timestamp", "x")

@@ -65,11 +65,14 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_scratch(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Cut lineage by writing to the shared checkpoint folder (never executor-local)."""
+def reliable_checkpoint(df, name: str = "stage"):
+    """Cut lineage by writing ``df`` as a parquet table in the shared folder and reading it
+    back (computed once; an RDD checkpoint would compute the plan twice). Survives the
+    loss of any executor, unlike a local checkpoint."""
     spark = df.sparkSession
-    shared_scratch(spark)
-    return df.checkpoint(eager=True)
+    path = new_scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[int] = set()
