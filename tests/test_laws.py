@@ -75,3 +75,27 @@ def test_weekly_panel_rows_of_a_student_ignore_other_students(spark, small_dir):
     b = ref.sort_values(key).reset_index(drop=True)
     num = a.select_dtypes("number").columns
     assert np.allclose(a[num].to_numpy(dtype=float), b[num].to_numpy(dtype=float), equal_nan=True)
+
+
+def test_approx_quantiles_are_monotone_in_q(spark, small_dir):
+    r = features.approx_future_quantiles(spark, small_dir).first()
+    assert r["stress_q55"] <= r["stress_q60"] <= r["stress_q65"] <= r["stress_q70"]
+    assert r["sleep_q30"] <= r["sleep_q35"] <= r["sleep_q40"] <= r["sleep_q45"]
+
+
+def test_dropped_rows_equal_the_quarantine(spark, small_dir):
+    from strainscope.sources.tables import raw_answers
+    rej = {r["modality"]: r["n"] for r in features.rejected_responses(spark, small_dir)
+           .groupBy("modality").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for m, fn in (("Stress", features.clean_stress), ("Activity", features.clean_activity),
+                  ("Sleep", features.clean_sleep)):
+        raw = raw_answers(spark, small_dir, m).count()
+        assert raw - fn(spark, small_dir).count() == rej.get(m, 0)
+
+
+def test_student_ids_agree_across_modalities(spark, small_dir):
+    ids = features.entity_id(spark, small_dir).toPandas()
+    ids["file_student"] = ids["source_file"].str.split("_", n=1).str[1].str.replace(".json", "", regex=False)
+    assert (ids["student_id"] == ids["file_student"]).all()
+    per = ids.groupby("student_id")["modality"].nunique()
+    assert per.max() <= 3
