@@ -53,6 +53,7 @@ def _demo_probability(m: L.LinearModel, values: dict | None = None):
 # ---------------------------------------------------------------- profile features and scores
 
 def profile_features(spark: SparkSession, base: str) -> DataFrame:
+    """Each submitted profile mapped to the thirteen strain features the demo model and its explanations use."""
     ex = _demo_values()
     return _profiles(spark, base).select("profile_id", *[ex[c].alias(c) for c in P.PROFILE_FEATURES])
 
@@ -80,6 +81,7 @@ def _steady_values(m: L.LinearModel):
 
 
 def steady_state_features(spark: SparkSession, base: str) -> DataFrame:
+    """Each profile's five signal levels expanded into the 77 multimodal inputs, as a steady state with no history."""
     m = _model(spark, base, MULTIMODAL_MODEL)
     arr = F.array(*[F.struct(F.lit(t.position).alias("position"), F.lit(t.feature).alias("feature"),
                              v.cast("double").alias("value")) for t, v in _steady_values(m)])
@@ -87,15 +89,18 @@ def steady_state_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Burnout-risk probability of every profile under the saved monotone demo model."""
     m = _model(spark, base, DEMO_MODEL)
     return _profiles(spark, base).select("profile_id", _demo_probability(m).alias("probability"))
 
 
 def risk_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Per profile, the ordered lifestyle rules that flag a risk driver."""
     return _profiles(spark, base).select("profile_id", P.risk_drivers().alias("drivers"))
 
 
 def risk_advisory(spark: SparkSession, base: str) -> DataFrame:
+    """Per profile, the advisory class chosen from its probability and fired drivers."""
     m = _model(spark, base, DEMO_MODEL)
     return _profiles(spark, base).select(
         "profile_id", P.advisory(_demo_probability(m), P.risk_drivers()).alias("advisory"))
@@ -112,6 +117,7 @@ def _scored_profiles(spark, base) -> DataFrame:
 
 
 def score_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Batch form of the app: probability, band, colour, drivers and advisory per profile."""
     return _scored_profiles(spark, base).select(
         "profile_id", "profile_name", "probability", "risk_band", "risk_color", "drivers", "advisory")
 
@@ -144,6 +150,7 @@ def _contributions(m: L.LinearModel, values: dict | None = None, offsets=None):
 
 
 def linear_contributions(spark: SparkSession, base: str) -> DataFrame:
+    """Per profile and demo feature: log-odds contribution against the standardised mean, ranked by size."""
     m = _model(spark, base, DEMO_MODEL)
     ranked = L.sort_by_abs_impact(_contributions(m))
     return (_profiles(spark, base)
@@ -168,6 +175,7 @@ def linear_shap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_attributions(spark: SparkSession, base: str, k: int = TOP_FACTORS) -> DataFrame:
+    """The strongest contributing factors per profile, with direction and a 0-100 strength."""
     lc = linear_contributions(spark, base).filter(F.col("abs_rank") <= k)
     return lc.select("profile_id", F.col("abs_rank").alias("rank"), "feature", "impact",
                      F.when(F.col("impact") > 0, "increases").otherwise("decreases").alias("direction"),
@@ -182,11 +190,13 @@ def _tips(m: L.LinearModel) -> F.Column:
 
 
 def recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five distinct lifestyle tips per profile, from the features that raise its risk most."""
     m = _model(spark, base, DEMO_MODEL)
     return _profiles(spark, base).select("profile_id", _tips(m).alias("tips"))
 
 
 def signed_attributions(spark: SparkSession, base: str, k: int = SIGNED_END) -> DataFrame:
+    """Per profile under the 77-feature model: the ten most risk-lowering and ten most risk-raising contributions."""
     m = _model(spark, base, MULTIMODAL_MODEL)
     vals = {t.feature: v for t, v in _steady_values(m)}
     arr = L.contribution_array(vals, m, drop_unfilled=True)
@@ -213,6 +223,7 @@ def app_risk_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_steady_state(spark: SparkSession, base: str) -> DataFrame:
+    """Probability and band of each profile's steady-state row under the 77-feature linear model."""
     m = _model(spark, base, MULTIMODAL_MODEL)
     vals = {t.feature: v for t, v in _steady_values(m)}
     p = L.probability(vals, m, drop_unfilled=True)
@@ -223,6 +234,7 @@ def score_steady_state(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- models, features, student-weeks
 
 def feature_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Readable signal and statistical aspect of every model feature name."""
     lookup = F.array(*[F.lit(c) for c in P.PROFILE_FEATURES])
     f = read_table(spark, base, MODEL_FEATURES).select("feature").distinct()
     return f.select("feature", feature_base("feature").alias("base"),
@@ -231,11 +243,13 @@ def feature_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_tip_query(spark: SparkSession, base: str) -> DataFrame:
+    """The lifestyle tip category each model feature name triggers."""
     f = read_table(spark, base, MODEL_FEATURES).select("feature").distinct()
     return f.select("feature", feature_tip("feature").alias("tip"))
 
 
 def coefficient_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Each linear model's coefficients ranked by value, largest first."""
     mf = read_table(spark, base, MODEL_FEATURES).filter(F.col("weight").isNotNull()).dropDuplicates(
         ["model", "feature_set", "position"])
     w = Window.partitionBy("model", "feature_set").orderBy(F.col("weight").desc(), "position")
@@ -243,6 +257,7 @@ def coefficient_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_student_weeks(spark: SparkSession, base: str) -> DataFrame:
+    """Demo-model probability and band of every student-week of the weekly panel."""
     m = _model(spark, base, DEMO_MODEL)
     panel = features.weekly_panel(spark, base)
     p = L.probability({f: F.col(f) for f in DEMO_FEATURES}, m)
@@ -251,6 +266,7 @@ def score_student_weeks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def explain_student_weeks(spark: SparkSession, base: str) -> DataFrame:
+    """Per student-week and demo feature: additive log-odds contribution to the score."""
     m = _model(spark, base, DEMO_MODEL)
     panel = features.weekly_panel(spark, base)
     arr = L.contribution_array({f: F.col(f) for f in DEMO_FEATURES}, m)

@@ -24,27 +24,32 @@ def evaluate_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
+    """ROC AUC (ties at half credit) per model and split."""
     rows = M.scored(_pred(spark, base))
     cm = rows.groupBy(*M.GROUP).agg(F.count(F.lit(1)).alias("rows"))
     return cm.join(M.ranking_metrics(rows), M.GROUP).select(*M.GROUP, "rows", "auc")
 
 
 def average_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Step-wise average precision per model and split."""
     rows = M.scored(_pred(spark, base))
     cm = rows.groupBy(*M.GROUP).agg(F.count(F.lit(1)).alias("rows"))
     return cm.join(M.ranking_metrics(rows), M.GROUP).select(*M.GROUP, "rows", "ap")
 
 
 def f1_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Positive-class F1 and accuracy of the logged hard predictions per model and split."""
     return M.classification_metrics(M.scored(_pred(spark, base))).select(
         *M.GROUP, "rows", "f1", "accuracy")
 
 
 def brier_score(spark: SparkSession, base: str) -> DataFrame:
+    """Brier score of the logged probabilities per model and split."""
     return M.classification_metrics(M.scored(_pred(spark, base))).select(*M.GROUP, "rows", "brier")
 
 
 def overfit_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Training AUC minus test AUC per model."""
     rows = M.scored(_pred(spark, base)).filter(F.col("split").isin("train", "test"))
     auc = M.ranking_metrics(rows)
     wide = auc.groupBy(*M.MODEL).agg(
@@ -54,6 +59,7 @@ def overfit_gap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def probability_range(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest and largest test-split probability per model."""
     p = _pred(spark, base).filter((F.col("split") == "test") & F.col("probability").isNotNull())
     return p.groupBy(*M.MODEL).agg(F.min("probability").alias("min_probability"),
                                    F.max("probability").alias("max_probability"))
@@ -78,6 +84,7 @@ def _leaderboard(pred: DataFrame) -> DataFrame:
 
 
 def select_model(spark: SparkSession, base: str) -> DataFrame:
+    """Leaderboard per feature set: ranked on validation AUC, reported on test."""
     return _leaderboard(_pred(spark, base)).select(
         "feature_set", "model", "validation_auc", "test_auc", "test_ap", "test_f1", "rank")
 
@@ -97,6 +104,7 @@ def model_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, positives, negatives and positive ratio per model and split."""
     rows = M.deduplicated(_pred(spark, base)).filter(F.col("y_true").isNotNull())
     g = rows.groupBy(*M.GROUP).agg(F.count(F.lit(1)).alias("rows"),
                                    F.count_if(F.col("y_true") == 1).alias("positives"),
@@ -105,15 +113,18 @@ def class_balance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def risk_onsets(spark: SparkSession, base: str) -> DataFrame:
+    """Weeks where a student's observed label turns from 0 to 1, per model."""
     return M.onsets(_pred(spark, base)).select(
         *M.MODEL, "student_id", "week_start", "y_true", "prev_y", "onset")
 
 
 def early_detection_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Share of onsets flagged in one of the student's three preceding scored weeks."""
     return M.early_detection(_pred(spark, base))
 
 
 def risk_band(spark: SparkSession, base: str) -> DataFrame:
+    """App band, colour and diagnostic band of every distinct logged probability."""
     p = _pred(spark, base).select("probability").filter(F.col("probability").isNotNull()).distinct()
     return p.withColumns(M.risk_band("probability"))
 
@@ -138,6 +149,7 @@ def platt_calibration(spark: SparkSession, base: str, path: str | None = None) -
 
 
 def apply_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Test-split scores mapped through each model's fitted sigmoid."""
     pred = _pred(spark, base)
     fits = _platt_fits(pred)
     test = (M.deduplicated(pred)

@@ -33,14 +33,17 @@ def load_clean(spark: SparkSession, base: str):
 
 
 def clean_stress(spark: SparkSession, base: str) -> DataFrame:
+    """Typed stress answers: student id, timestamp (NULL when invalid) and numeric level."""
     return load_clean(spark, base)[0]
 
 
 def clean_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Typed activity answers: workload, recovery and social scores per record."""
     return load_clean(spark, base)[1]
 
 
 def clean_sleep(spark: SparkSession, base: str) -> DataFrame:
+    """Typed sleep answers with a numeric hour and a valid time."""
     return load_clean(spark, base)[2]
 
 
@@ -78,6 +81,7 @@ def _distinct_times(spark, base):
 
 
 def epoch_to_timestamp_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct answer-time string with the timestamp it parses to."""
     ensure_utc(spark)
     return _distinct_times(spark, base).select(
         "resp_time", epoch_to_timestamp("resp_time").alias("timestamp"))
@@ -89,6 +93,7 @@ ANSWER_COLUMNS = {"Stress": ("level",),
 
 
 def coerce_numeric_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct answer string with the number it parses to."""
     raw = _all_raw(spark, base)
     u = None
     for m, cols in ANSWER_COLUMNS.items():
@@ -100,6 +105,7 @@ def coerce_numeric_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def null_aware_sum_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct pair of activity sub-answers with their null-aware sum."""
     act = raw_answers(spark, base, "Activity")
     pairs = [("workload", "working", "other_working"), ("recovery", "relaxing", "other_relaxing")]
     u = None
@@ -111,6 +117,7 @@ def null_aware_sum_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def iso_week_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct valid answer time with its ISO week and the Monday that starts it."""
     ensure_utc(spark)
     ts = (_distinct_times(spark, base).select(epoch_to_timestamp("resp_time").alias("timestamp"))
           .filter(F.col("timestamp").isNotNull()).distinct())
@@ -121,60 +128,73 @@ def iso_week_query(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- z-scores and weekly statistics
 
 def expanding_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Every timed stress answer with its causal within-student z-score."""
     return weekly.stress_zscores(clean_stress(spark, base))
 
 
 def weekly_stress(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly stress statistics per student, including those of the causal z-score."""
     return weekly.weekly_stress(clean_stress(spark, base))
 
 
 def weekly_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly workload, recovery and social statistics per student."""
     return weekly.weekly_activity(clean_activity(spark, base))
 
 
 def weekly_sleep(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly sleep statistics per student."""
     return weekly.weekly_sleep(clean_sleep(spark, base))
 
 
 def join_modalities(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly statistics of all signals on weeks with a stress answer, unfilled."""
     return weekly.join_modalities(*load_clean(spark, base))
 
 
 def missing_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Filled counts and per-signal missing flags per stress week."""
     j = weekly.with_missing_flags(join_modalities(spark, base))
     return j.select(*KEYS, *[f"{s}_count" for s in weekly.SIGNALS],
                     *[f"{s}_missing" for s in weekly.SIGNALS])
 
 
 def zero_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly statistics set to 0 for signals without an answer that week."""
     j = weekly.with_zero_fill(weekly.with_missing_flags(join_modalities(spark, base)))
     return j.select(*KEYS, *[f"{s}_{st}" for s, sts in weekly.ZERO_FILLED.items() for st in sts])
 
 
 def low_count_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Flags for signals resting on at most one answer that week."""
     j = weekly.with_low_count_flags(weekly.with_missing_flags(join_modalities(spark, base)))
     return j.select(*KEYS, *[f"{s}_count_is_low" for s in weekly.SIGNALS])
 
 
 def strain_features(spark: SparkSession, base: str) -> DataFrame:
+    """The eight engineered strain features per student-week."""
     return weekly_panel(spark, base).select(*KEYS, *weekly.STRAIN_COLUMNS)
 
 
 def weekly_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The 48-column weekly panel: statistics, missing flags and strain features."""
     return weekly.weekly_panel(*load_clean(spark, base))
 
 
 # ---------------------------------------------------------------- temporal features and label
 
 def lag_diffs(spark: SparkSession, base: str) -> DataFrame:
+    """Differences of each signal's weekly mean and z-mean against the previous one and two rows."""
     return temporal.lag_diffs(weekly_panel(spark, base))
 
 
 def rolling_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing four-row mean and standard deviation of each signal's weekly mean and z-mean."""
     return temporal.rolling_stats(weekly_panel(spark, base))
 
 
 def future_values(spark: SparkSession, base: str) -> DataFrame:
+    """Stress and sleep means two observed weeks later, for weeks that have them."""
     return temporal.future_values(weekly_panel(spark, base))
 
 
@@ -185,19 +205,23 @@ def _fitted_future_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def future_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Exact quantiles of future stress and sleep that the label thresholds come from."""
     return target.future_quantiles(future_values(spark, base))
 
 
 def approx_future_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """The same quantiles from bounded-memory sketches, for very large panels."""
     return target.approx_quantiles(future_values(spark, base))
 
 
 def threshold_search(spark: SparkSession, base: str) -> DataFrame:
+    """The 16 candidate threshold pairs with their positive rates and the chosen one."""
     rows, _ = target.search_thresholds(_fitted_future_values(spark, base))
     return target.search_frame(spark, rows)
 
 
 def label_info(spark: SparkSession, base: str) -> DataFrame:
+    """One-row summary of the fitted burnout label."""
     fit, _ = target.fit_label(_fitted_future_values(spark, base))
     return target.info_frame(spark, fit)
 

@@ -20,6 +20,7 @@ IMPUTE_COLUMNS = ["stress_mean", "stress_std", "stress_z_mean", "stress_z_std"]
 
 def model_feature_names(spark: SparkSession, base: str, model: str = "demo_monotone",
                         feature_set: str = "monotone") -> list[str]:
+    """A saved model's feature names in model order."""
     return L.load_model(read_table(spark, base, MODEL_FEATURES), model, feature_set).features
 
 
@@ -38,6 +39,7 @@ def feature_matrix(labelled: DataFrame, names: list[str]) -> DataFrame:
 
 
 def feature_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled rows with the demo model's features as one array, in model order."""
     names = model_feature_names(spark, base)
     return feature_matrix(_labelled(spark, base, names), names)
 
@@ -67,22 +69,26 @@ def smote(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED) -> DataFra
 
 
 def group_split(spark: SparkSession, base: str) -> DataFrame:
+    """Each labelled student assigned to train, validation or test, with exact counts."""
     return R.group_split(features.burnout_label(spark, base))
 
 
 def group_kfold(spark: SparkSession, base: str) -> DataFrame:
+    """Training students assigned to three folds balanced by labelled rows."""
     labelled = features.burnout_label(spark, base)
     split = R.group_split(labelled)
     return R.group_kfold(labelled, split)
 
 
 def mean_impute(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly stress statistics with missing values replaced by column means."""
     ws = features.weekly_stress(spark, base)
     out, _ = R.mean_impute(ws, IMPUTE_COLUMNS, keep=KEYS)
     return out
 
 
 def standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Imputed weekly stress statistics standardised with population spreads."""
     imputed = mean_impute(spark, base)
     cols = [c for c in IMPUTE_COLUMNS if c in imputed.columns]
     out, _ = R.standard_scale(imputed, cols, keep=KEYS)
@@ -90,6 +96,7 @@ def standard_scale(spark: SparkSession, base: str) -> DataFrame:
 
 
 def background_sample(spark: SparkSession, base: str, n: int = 200, seed: int = R.DEFAULT_SEED) -> DataFrame:
+    """The capped, seeded sample of panel rows that explanations are measured against."""
     panel = features.weekly_panel(spark, base).select(*KEYS, *DEMO_FEATURES)
     return R.background_sample(panel, KEYS, n, seed)
 
@@ -125,6 +132,7 @@ FIT_PARALLELISM = 8
 
 
 def feature_set_names(spark: SparkSession, base: str, feature_set: str) -> list[str]:
+    """Feature names of the baseline or multimodal set, in model order."""
     return model_feature_names(spark, base, *FEATURE_SETS[feature_set])
 
 
@@ -192,18 +200,22 @@ def fit_family(spark: SparkSession, base: str, family: str, feature_set: str = "
 
 
 def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """L2 logistic regression over its C grid on balanced training students."""
     return fit_family(spark, base, "LogReg")
 
 
 def fit_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    """Random forests over their grid on balanced training students."""
     return fit_family(spark, base, "RandomForest")
 
 
 def fit_gradient_boosting(spark: SparkSession, base: str) -> DataFrame:
+    """Gradient-boosted trees over their grid on balanced training students."""
     return fit_family(spark, base, "GradientBoosting")
 
 
 def fit_rbf_svm(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate RBF-kernel SVMs over their C grid on balanced training students."""
     return fit_family(spark, base, "SVM")
 
 
@@ -366,6 +378,7 @@ def fit_monotone(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED,
 
 
 def fit_monotone_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """The five-feature demo model with lower weight bounds, fitted on all labelled rows."""
     return fit_monotone(spark, base)
 
 
