@@ -35,6 +35,7 @@ def _col(c) -> Column:
 
 
 def feature_tip(name) -> Column:
+    """Tip category of a feature name: first matching word wins; NULL when none."""
     name = _col(name)
     expr = None
     for needles, tip in TIP_RULES:
@@ -46,10 +47,12 @@ def feature_tip(name) -> Column:
 
 
 def feature_prefix(name) -> Column:
+    """Text before the first underscore of a feature name."""
     return F.substring_index(_col(name), "_", 1)
 
 
 def feature_base(name) -> Column:
+    """Signal name, or the whole name title-cased for engineered features."""
     name = _col(name)
     prefix = feature_prefix(name)
     return F.when(prefix.isin(*SIGNAL_PREFIXES), prefix).otherwise(
@@ -57,6 +60,7 @@ def feature_base(name) -> Column:
 
 
 def feature_aspect(name) -> Column:
+    """Statistical aspect of a feature name (first matching rule)."""
     name = _col(name)
     rest = F.substring(name, F.length(feature_prefix(name)) + 1, 1 << 20)
     return (F.when(name.contains("roll4_mean"), "recent_avg")

@@ -102,12 +102,15 @@ SQL_STUDENT_ID = (
 
 
 def sql_numeric(c: str) -> str:
+    """DuckDB form of coerce_numeric for a column name."""
     return SQL_NUMERIC.format(c=c)
 
 
 def sql_epoch(c: str) -> str:
+    """DuckDB form of epoch_to_timestamp for a column name."""
     return SQL_EPOCH.format(c=c)
 
 
 def sql_student_id(c: str) -> str:
+    """DuckDB form of student_id_from_file for a column name."""
     return SQL_STUDENT_ID.format(c=c)

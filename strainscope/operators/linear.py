@@ -81,10 +81,12 @@ def log_odds(values: dict[str, Column], m: LinearModel, drop_unfilled: bool = Fa
 
 
 def sigmoid(c: Column) -> Column:
+    """1 / (1 + exp(-c))."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
 
 
 def probability(values: dict[str, Column], m: LinearModel, drop_unfilled: bool = False) -> Column:
+    """Class-1 probability of a linear model: sigmoid of its log-odds."""
     return sigmoid(log_odds(values, m, drop_unfilled))
 
 

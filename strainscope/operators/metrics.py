@@ -99,6 +99,7 @@ def classification_metrics(rows: DataFrame, group: list[str] = GROUP) -> DataFra
 
 
 def evaluate(pred: DataFrame) -> DataFrame:
+    """Rows, positives, AUC, AP, F1, accuracy and Brier per model and split."""
     rows = scored(pred)
     cm = classification_metrics(rows)
     rm = ranking_metrics(rows)
@@ -107,6 +108,7 @@ def evaluate(pred: DataFrame) -> DataFrame:
 
 
 def family_rank(col: str = "model"):
+    """Position of a model family in the fixed tie-break order (unknown families last)."""
     order = F.array(*[F.lit(f) for f in FAMILY_ORDER])
     pos = F.array_position(order, F.col(col))
     return F.when(pos == 0, F.lit(len(FAMILY_ORDER) + 1)).otherwise(pos)
@@ -122,6 +124,7 @@ def onsets(pred: DataFrame) -> DataFrame:
 
 
 def early_detection(pred: DataFrame) -> DataFrame:
+    """Onsets, caught onsets and their rate per model and split."""
     o = onsets(pred).filter(F.col("onset") == 1)
     caught = F.coalesce(F.col("flagged_before"), F.lit(0)) == 1
     base = scored(pred).select(*GROUP).distinct()

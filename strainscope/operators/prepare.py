@@ -51,6 +51,7 @@ def hash_rank(df: DataFrame, key_cols: list[str], seed: int = DEFAULT_SEED,
 
 
 def split_counts(n: int, test_size: float = 0.2, validation_size: float = 0.25) -> tuple[int, int]:
+    """Exact test and validation student counts for n students."""
     n_test = math.ceil(test_size * n)
     n_val = math.ceil(validation_size * (n - n_test))
     return n_test, n_val
@@ -135,6 +136,7 @@ def group_kfold(labelled: DataFrame, split: DataFrame, n_folds: int = 3, seed: i
 # ---------------------------------------------------------------- impute and scale
 
 def fit_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """Column means over the given (training) rows; NULL for an all-missing column."""
     row = df.agg(*[F.avg(c).alias(c) for c in cols]).first()
     return {c: row[c] for c in cols}
 
@@ -150,6 +152,7 @@ def mean_impute(df: DataFrame, cols: list[str], means: dict | None = None,
 
 
 def fit_scaler(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    """Per column: mean and population spread (zero spread counts as one)."""
     row = df.agg(*[x for c in cols for x in (F.avg(c).alias(f"m_{c}"),
                                               F.stddev_pop(c).alias(f"s_{c}"))]).first()
     out = {}

@@ -83,6 +83,7 @@ def profile_feature_map(sleep_hours: Column, stress_level: Column, activity_min:
 
 
 def profile_features_of(df_cols: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Profile feature expressions over the app's input columns (overridable)."""
     c = df_cols or {}
     return profile_feature_map(c.get("sleep_hours", F.col("sleep_hours")),
                                c.get("stress_level", F.col("stress_level")),
@@ -110,6 +111,7 @@ def risk_drivers(sleep_hours: Column = None, stress_level: Column = None, activi
 
 
 def advisory(probability: Column, drivers: Column) -> Column:
+    """Advisory class from the probability and the fired drivers."""
     return (F.when(probability >= 0.70, "high_alert")
             .when(probability >= 0.40, "warning")
             .when(F.size(drivers) > 0, "mixed_signal")

@@ -150,10 +150,12 @@ def apply_label(fv: DataFrame, fit: LabelFit, label_col: str = "burnout_risk") -
 
 
 def search_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """The threshold-search rows as a DataFrame."""
     return spark.createDataFrame([tuple(r[f.name] for f in SEARCH_SCHEMA.fields) for r in rows],
                                  SEARCH_SCHEMA)
 
 
 def info_frame(spark: SparkSession, fit: LabelFit) -> DataFrame:
+    """The fitted label as a one-row DataFrame."""
     d = asdict(fit)
     return spark.createDataFrame([tuple(d[f.name] for f in INFO_SCHEMA.fields)], INFO_SCHEMA)

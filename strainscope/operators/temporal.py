@@ -24,21 +24,25 @@ def _by_student():
 
 
 def lag_columns(window: int = 4) -> list[str]:
+    """Names of the lag-difference columns, in output order."""
     return [f"{s}_{m}_diff{k}" for s in _ORDERED_SIGNALS for m in ("mean", "z_mean") for k in (1, 2)]
 
 
 def rolling_columns(window: int = 4) -> list[str]:
+    """Names of the rolling-statistic columns, in output order."""
     return [f"{s}_{m}_roll{window}_{st}" for s in _ORDERED_SIGNALS for m in ("mean", "z_mean")
             for st in ("mean", "std")]
 
 
 def lag_expressions() -> dict:
+    """diff1 and diff2 of each signal's weekly mean and z-mean (rows, not weeks)."""
     w = _by_student()
     return {f"{b}_diff{k}": F.col(b) - F.lag(b, k).over(w)
             for b in TEMPORAL_BASES for k in (1, 2)}
 
 
 def rolling_expressions(window: int = 4) -> dict:
+    """Trailing mean and sample std over this and the previous rows."""
     frame = _by_student().rowsBetween(1 - window, 0)
     out = {}
     for b in TEMPORAL_BASES:
@@ -55,10 +59,12 @@ def with_temporal_features(panel: DataFrame, window: int = 4) -> DataFrame:
 
 
 def lag_diffs(panel: DataFrame) -> DataFrame:
+    """Panel keys with the lag differences."""
     return panel.withColumns(lag_expressions()).select(*KEYS, *lag_columns())
 
 
 def rolling_stats(panel: DataFrame, window: int = 4) -> DataFrame:
+    """Panel keys with the rolling statistics."""
     return panel.withColumns(rolling_expressions(window)).select(*KEYS, *rolling_columns(window))
 
 
@@ -73,4 +79,5 @@ def with_future_values(panel: DataFrame, horizon: int = 2) -> DataFrame:
 
 
 def future_values(panel: DataFrame) -> DataFrame:
+    """Panel keys with stress and sleep means two observed weeks later."""
     return with_future_values(panel).select(*KEYS, "week", "future_stress_2w", "future_sleep_2w")

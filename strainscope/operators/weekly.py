@@ -35,6 +35,7 @@ DEMO_FEATURES = ("sleep_deficit", "stress_score", "workload_score", "activity_de
 
 
 def stat_columns(signal: str) -> list[str]:
+    """Column names of a signal's weekly statistics, in panel order."""
     return [f"{signal}_{s}" for s in STATS[signal]]
 
 
@@ -89,16 +90,19 @@ def _activity_counts_present(df: DataFrame) -> DataFrame:
 
 
 def weekly_stress(stress_clean: DataFrame) -> DataFrame:
+    """Weekly stress statistics (with causal z statistics) per student-week."""
     w = _weekly_wide(stress=stress_clean)
     return w.select(*KEYS, "week", *stat_columns("stress"))
 
 
 def weekly_activity(activity_clean: DataFrame) -> DataFrame:
+    """Weekly workload, recovery and social statistics per student-week."""
     w = _activity_counts_present(_weekly_wide(activity=activity_clean))
     return w.select(*KEYS, "week", *[c for s in ACTIVITY_SIGNALS for c in stat_columns(s)])
 
 
 def weekly_sleep(sleep_clean: DataFrame) -> DataFrame:
+    """Weekly sleep statistics per student-week."""
     w = _weekly_wide(sleep=sleep_clean)
     return w.select(*KEYS, "week", *stat_columns("sleep"))
 
@@ -161,12 +165,14 @@ def strain_expressions(stress_mean: Column, workload_mean: Column, sleep_mean: C
 
 
 def with_strain_features(df: DataFrame) -> DataFrame:
+    """Adds the eight strain features computed from zero-filled means."""
     ex = strain_expressions(F.col("stress_mean"), F.col("workload_mean"), F.col("sleep_mean"),
                             F.col("recovery_mean"), F.col("social_mean"))
     return df.withColumns(ex)
 
 
 def with_low_count_flags(df: DataFrame) -> DataFrame:
+    """Adds <signal>_count_is_low (filled count at most 1)."""
     return df.withColumns({f"{s}_count_is_low": (F.col(f"{s}_count") <= 1).cast("int")
                            for s in SIGNALS})
 

@@ -129,6 +129,7 @@ def _part(increment_id: str) -> str:
 
 
 def weekly_table_schema() -> T.StructType:
+    """Schema of the stored weekly stress table."""
     fields = [T.StructField("student_id", T.StringType()), T.StructField("week_start", T.DateType()),
               T.StructField("week", T.IntegerType())]
     fields += [T.StructField(c, T.DoubleType()) for c in stat_columns("stress")]
