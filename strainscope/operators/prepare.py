@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BUCKETS = 4096
+HASH_BUCKET_BITS = 12
+HASH_BUCKETS = 1 << HASH_BUCKET_BITS
 _HASH_BITS = 60
 DEFAULT_SEED = 42
 
@@ -39,7 +40,7 @@ def hash_rank(df: DataFrame, key_cols: list[str], seed: int = DEFAULT_SEED,
     """
     group_cols = group_cols or []
     h = df.withColumn("_h", seeded_hash(seed, *key_cols))
-    h = h.withColumn("_b", F.shiftright(F.col("_h"), _HASH_BITS - 12))
+    h = h.withColumn("_b", F.shiftright(F.col("_h"), _HASH_BITS - HASH_BUCKET_BITS))
     counts = h.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_n"))
     prior = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(prior), F.lit(0))).drop("_n")
