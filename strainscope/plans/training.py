@@ -194,7 +194,7 @@ def fit_family(spark: SparkSession, base: str, family: str, feature_set: str = "
                 _auc(fm.score(val)), _auc(fm.score(test)))
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+    with ThreadPoolExecutor(max_workers=MD.fit_parallelism(spark, FIT_PARALLELISM)) as pool:
         rows = list(pool.map(run, grid or MD.GRIDS[family]))
     return spark.createDataFrame(rows, FIT_SCHEMA)
 
@@ -262,6 +262,7 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
 
     from strainscope.operators import models as MD
     grids = grids or MD.GRIDS
+    parallelism = MD.fit_parallelism(spark, parallelism)
     panel = labelled_with_splits(spark, base, seed)
     split = panel.select("student_id", "split").distinct()
     folds = R.group_kfold(panel, split, n_folds=n_folds, seed=seed)
