@@ -35,6 +35,8 @@ CHOSEN, CHOSEN_AGAIN = 1 / THRESHOLD, 4.0
 RUNS = int(np.ceil(-np.log(1 - RECALL) / (CHOSEN * THRESHOLD)))
 NODE_TEXTS = 2048
 SPLITS = 2
+# texts in a node up to which its pairs are compared along with those of other nodes
+FEW = 32
 SKETCH = 64
 
 
@@ -91,7 +93,7 @@ def text_sets(docs: DataFrame) -> DataFrame:
 def _sets_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Texts of ``places`` (``doc_id``, hashes ``a`` and ``b``, ...) as rows for ``_each_set``. The
     hashes tell rows of one id apart."""
-    return docs.select("doc_id", "text").join(places, "doc_id")
+    return docs.select("doc_id", "text").join(places.hint("merge"), "doc_id")
 
 
 def split_nodes(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -156,7 +158,22 @@ class Members:
                       & self.filled[a][:, :, None] & self.filled[b][:, None, :]).any(axis=2)
             first = np.where(common, self.nodes[a], np.iinfo(np.int64).max).min(axis=1)
             out[start:start + step] = first == self.node[a]
-        return out & ((self.block[i] < 0) | (self.side[i] != self.side[j]) | (self.side[i] == 2))
+        return out & self._apart(i, j)
+
+    def all_counted_here(self, start: int, end: int) -> np.ndarray:
+        """The same for all pairs of one node's texts, as a matrix."""
+        smaller = self.filled[start:end] & (self.nodes[start:end] < self.node[start])
+        shared = _common([n[f] for n, f in zip(self.nodes[start:end], smaller)])
+        at = np.arange(start, end)
+        return (shared == 0) & self._apart(at[:, None], at[None, :])
+
+    def _apart(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return (self.block[i] < 0) | (self.side[i] != self.side[j]) | (self.side[i] == 2)
+
+    def groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each node's texts begin and end."""
+        starts = np.flatnonzero(np.append(True, (np.diff(self.node) != 0) | (np.diff(self.block) != 0)))
+        return starts, np.append(starts[1:], len(self.node))
 
 
 def hopeful(members: DataFrame) -> DataFrame:
@@ -167,8 +184,14 @@ def hopeful(members: DataFrame) -> DataFrame:
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
             size = table["n"].to_numpy()
             found = np.zeros(len(sketch), bool)
-            for apart in range(1, len(sketch)):
-                i = np.flatnonzero((at.node[apart:] == at.node[:-apart]) & (at.block[apart:] == at.block[:-apart]))
+            starts, ends = at.groups()
+            many = np.repeat(ends - starts > FEW, ends - starts)
+            for start, end in zip(starts, ends):
+                if end - start > FEW:
+                    found[start:end] = _alike(sketch[start:end], size[start:end], at.all_counted_here(start, end))
+            for apart in range(1, min(FEW, len(sketch))):
+                i = np.flatnonzero((at.node[apart:] == at.node[:-apart]) & (at.block[apart:] == at.block[:-apart])
+                                   & ~many[apart:])
                 if not len(i):
                     break
                 j = i + apart
@@ -187,6 +210,19 @@ def hopeful(members: DataFrame) -> DataFrame:
     return members.mapInArrow(run, f"doc_id {kind}, node long, block long, side int")
 
 
+def _alike(sketch: np.ndarray, size: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Which of one node's texts have a sketch like another's, among the pairs that count there."""
+    near = counted & (np.minimum.outer(size, size) >= THRESHOLD * np.maximum.outer(size, size))
+    same, either = np.zeros(near.shape, np.int16), np.zeros(near.shape, np.int16)
+    for column in sketch.T:
+        some = column > 0
+        same += (column[:, None] == column) & some
+        either += some[:, None] | some
+    near &= 2 * same >= either
+    np.fill_diagonal(near, False)
+    return near.any(axis=1)
+
+
 def _common(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections of sets, from products of their incidence matrix."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -224,15 +260,13 @@ def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
             ids, weight = table["doc_id"].to_numpy(), table["copies"].to_numpy()
             every = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
             links, partner = np.zeros(len(ids), np.int64), ids.copy()
-            starts = np.flatnonzero(np.append(True, (np.diff(at.node) != 0) | (np.diff(at.block) != 0)))
-            for start, end in zip(starts, np.append(starts[1:], len(ids))):
+            for start, end in zip(*at.groups()):
                 own = every[start:end]
                 size = np.array([len(s) for s in own])
                 common = _common(own)
-                i, j = np.nonzero(np.triu(common >= THRESHOLD * (size[:, None] + size - common) - 1e-3, 1))
+                near = common >= THRESHOLD * (size[:, None] + size - common) - 1e-3
+                i, j = np.nonzero(np.triu(near & at.all_counted_here(start, end), 1))
                 i, j = i + start, j + start
-                here = at.counted_here(i, j)
-                i, j = i[here], j[here]
                 np.add.at(links, i, weight[j])
                 np.add.at(links, j, weight[i])
                 np.minimum.at(partner, i, ids[j])

@@ -35,7 +35,7 @@ def plain(data):
         words = (text or "").split()
         sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     ids = sorted(sets)
-    links = {i: [j for j in ids if j != i and sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])] for i in ids}
+    links = {i: [j for j in ids if j != i and sets[i] and 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])] for i in ids}
     label = {}
     for i in ids:
         stack = [i]
