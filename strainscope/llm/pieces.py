@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strainscope.llm.batches import kept_by_worker, text_slices
 from strainscope.session import ship_library
@@ -236,7 +237,8 @@ def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                      pa.array(sizes), pa.array(same, pa.bool_())],
                     names=[*part.schema.names, "token_ids", "n_tokens", "round_trip"])
 
-    schema = docs.schema.add("token_ids", "array<int>").add("n_tokens", "int").add("round_trip", "boolean")
+    schema = T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("n_tokens", T.IntegerType()), T.StructField("round_trip", T.BooleanType())])
     return docs.mapInArrow(run, schema)
 
 

@@ -81,7 +81,7 @@ class Corpus:
         index: dict[str, int] = {}
         words = [np.fromiter((index.setdefault(w, len(index)) for w in text.lower().split()), np.int32)
                  for text in texts]
-        self.lengths = np.array([len(w) for w in words])
+        self.lengths = np.array([len(w) for w in words], np.int64)
         self.words = np.concatenate(words) if words else np.zeros(0, np.int32)
         self.n_words, self.n_buckets = len(index), 1 << bits
         self.buckets, self.owners = ngram_buckets(list(index), sizes, bits) if index else (np.zeros(0, int),) * 2
