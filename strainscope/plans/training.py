@@ -128,7 +128,8 @@ FROM ({features.WEEKLY_PANEL_SQL}) p JOIN ({features.BURNOUT_LABEL_SQL}) l USING
 FEATURE_SETS = {"baseline": ("LogReg", "baseline"), "multimodal": ("LogReg", "multimodal")}
 DEMO_LOWER_BOUNDS = (0.1, 0.1, 0.1, 0.1, 0.3)
 # Independent candidate fits submitted concurrently (each is a chain of small jobs).
-FIT_PARALLELISM = 8
+# candidates fitted at the same time; each takes up to about half a GB of the driver's heap
+FIT_PARALLELISM = 2
 
 
 def feature_set_names(spark: SparkSession, base: str, feature_set: str) -> list[str]:
@@ -194,7 +195,7 @@ def fit_family(spark: SparkSession, base: str, family: str, feature_set: str = "
                 _auc(fm.score(val)), _auc(fm.score(test)))
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=MD.fit_parallelism(spark, FIT_PARALLELISM)) as pool:
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
         rows = list(pool.map(run, grid or MD.GRIDS[family]))
     return spark.createDataFrame(rows, FIT_SCHEMA)
 
@@ -262,7 +263,6 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
 
     from strainscope.operators import models as MD
     grids = grids or MD.GRIDS
-    parallelism = MD.fit_parallelism(spark, parallelism)
     panel = labelled_with_splits(spark, base, seed)
     split = panel.select("student_id", "split").distinct()
     folds = R.group_kfold(panel, split, n_folds=n_folds, seed=seed)

@@ -94,11 +94,12 @@ class WeeklyStressStore:
         hist = f"{self.root}/history/increment={_part(increment_id)}"
         clean.write.mode("overwrite").partitionBy("bucket").parquet(hist)
 
-        stored_inc = self.spark.read.parquet(hist)
+        # schemas are given, as an increment without usable answers writes no files
+        stored_inc = self.spark.read.schema(clean.schema).parquet(hist)
         touched = stored_inc.select("student_id").distinct()
         buckets = [r["bucket"] for r in stored_inc.select("bucket").distinct().collect()]
         merged = sorted(done | {increment_id})
-        history = (self.spark.read.option("basePath", f"{self.root}/history")
+        history = (self.spark.read.schema(T.StructType([*clean.schema.fields, T.StructField("increment", T.StringType())])).option("basePath", f"{self.root}/history")
                    .parquet(f"{self.root}/history")
                    .filter(F.col("increment").cast("string").isin([_part(i) for i in merged])
                            & F.col("bucket").isin(buckets))
@@ -114,7 +115,7 @@ class WeeklyStressStore:
         for b in buckets:
             current[b] = f"{version_dir}/bucket={b}"
         # a touched bucket may end up empty (no timed answers); keep only written folders
-        written = {r["bucket"] for r in self.spark.read.parquet(version_dir).select("bucket").distinct().collect()} \
+        written = {r["bucket"] for r in self.spark.read.schema("student_id string, bucket int").parquet(version_dir).select("bucket").distinct().collect()} \
             if buckets else set()
         current = {b: p for b, p in current.items() if b not in buckets or b in written}
         entries = [(b, p) for b, p in sorted(current.items())]
