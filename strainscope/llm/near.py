@@ -243,7 +243,7 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Compare the sets of all texts in a node. Per text and node: ``links``, the documents it is
-    linked with there, and ``partner``, the smallest id among them."""
+    linked with there, and ``partner``, the smallest id that links in the node lead to."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -269,8 +269,12 @@ def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
                 i, j = i + start, j + start
                 np.add.at(links, i, weight[j])
                 np.add.at(links, j, weight[i])
-                np.minimum.at(partner, i, ids[j])
-                np.minimum.at(partner, j, ids[i])
+                moved = len(i) > 0
+                while moved:  # until the smallest id has reached all that links join here
+                    before = partner[start:end].copy()
+                    np.minimum.at(partner, i, partner[j])
+                    np.minimum.at(partner, j, partner[i])
+                    moved = (partner[start:end] != before).any()
             found = pa.array(links > 0)
             yield pa.RecordBatch.from_arrays([pa.array(x).filter(found) for x in (ids, links, partner)],
                                              names=["doc_id", "links", "partner"])
