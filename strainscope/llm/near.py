@@ -134,7 +134,7 @@ def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 class Members:
-    """Texts in nodes, sorted by node, with all the nodes each of them is in."""
+    """Texts in nodes, sorted by node, with the nodes up to this one that each of them is in."""
 
     def __init__(self, table: pa.Table):
         table = table.combine_chunks()
@@ -301,6 +301,11 @@ def blocks(places: DataFrame, sizes: DataFrame) -> DataFrame:
             .select("doc_id", "node", "to.block", "to.side"))
 
 
+def _up_to_here(rows: DataFrame) -> DataFrame:
+    """Leave out of ``nodes`` those after the row's own ``node``; a pair counts in the first it shares."""
+    return rows.withColumn("nodes", F.filter("nodes", lambda other: other <= F.col("node")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -331,10 +336,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = reliable_checkpoint(blocks(places, sizes), "placed")
     nodes = placed.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
     about = texts.select("doc_id", "a", "n", "copies", "sketch").join(nodes, "doc_id")
-    members = (placed.join(about.select("doc_id", "n", "sketch", "nodes"), "doc_id")
+    members = (_up_to_here(placed.join(about.select("doc_id", "n", "sketch", "nodes"), "doc_id"))
                .repartition("node", "block").sortWithinPartitions("node", "block"))
     chosen = reliable_checkpoint(hopeful(members), "hopeful")
-    links = reliable_checkpoint(compared(docs, chosen.join(about.select("doc_id", "a", "copies", "nodes"), "doc_id")), "links")
+    links = reliable_checkpoint(compared(docs, _up_to_here(chosen.join(about.select("doc_id", "a", "copies", "nodes"), "doc_id"))), "links")
     classes = components(links.select(F.col("doc_id").alias("a"), F.col("partner").alias("b")))
     counted = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     result = (texts.select("a", "b", "n", "doc_id", "copies").join(counted, "doc_id", "left")
