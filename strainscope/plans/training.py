@@ -4,6 +4,8 @@ matrices -> model fits, grid search, calibration and the monotone demo model.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,6 +173,18 @@ def _auc(scored: DataFrame) -> float | None:
     return r["auc"] if r else None
 
 
+def _held_out_aucs(fitted, *matrices: DataFrame) -> list[float | None]:
+    """AUC on each matrix. They are scored together, and the scores stored, since ranking reads
+    them several times and a large forest is slow to score."""
+    from strainscope.operators.metrics import ranking_metrics
+    from strainscope.session import reliable_checkpoint
+    rows = reduce(DataFrame.unionByName, [m.select(F.lit(i).alias("g"), "features", F.col("burnout_risk").alias("y_true"))
+                                          for i, m in enumerate(matrices)])
+    scores = reliable_checkpoint(fitted.score(rows).select("g", "probability", "y_true"), "scores")
+    found = {r["g"]: r["auc"] for r in ranking_metrics(scores, group=["g"]).collect()}
+    return [found.get(i) for i in range(len(matrices))]
+
+
 FIT_SCHEMA = T.StructType([
     T.StructField("feature_set", T.StringType()), T.StructField("model", T.StringType()),
     T.StructField("params", T.StringType()), T.StructField("train_rows", T.LongType()),
@@ -192,7 +206,7 @@ def fit_family(spark: SparkSession, base: str, family: str, feature_set: str = "
     def run(params):
         fm = MD.fit(family, params, train, n_features=len(used))
         return (feature_set, family, json.dumps(params, sort_keys=True), n_train, n_syn,
-                _auc(fm.score(val)), _auc(fm.score(test)))
+                *_held_out_aucs(fm, val, test))
 
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
@@ -279,7 +293,7 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
             fam, p, f = task
             tr, va, used = prepared[f]
             try:
-                return task, _auc(MD.fit(fam, p, tr, seed=seed, n_features=len(used)).score(va))
+                return task, _held_out_aucs(MD.fit(fam, p, tr, seed=seed, n_features=len(used)), va)[0]
             except MD.SingleClassError:
                 return task, None      # a fold whose training students hold one class
 
@@ -299,7 +313,7 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
             fam, params, cv = item
             fm = MD.fit(fam, params, train, seed=seed, n_features=len(used))
             return [fs, fam, json.dumps(params, sort_keys=True), cv if cv != float("-inf") else None,
-                    _auc(fm.score(val)), _auc(fm.score(test)), 0, fm]
+                    *_held_out_aucs(fm, val, test), 0, fm]
 
         # the families' refits are independent: run them concurrently as well
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
