@@ -244,21 +244,20 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Compare the sets of all texts in a node. Per text and node: ``links``, the documents it is
     linked with there, and ``partner``, the smallest id that links in the node lead to."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                shingles, offsets = shingle_sets(*utf8(part.column("text")))
-                own = [shingles[a:b] for a, b in zip(offsets, offsets[1:])]
-                keep = pa.array([bool(len(s)) and int(mixed(s).sum().astype(np.int64)) == a
-                                 for s, a in zip(own, part.column("a").to_pylist())], pa.bool_())
-                part = part.drop_columns(["text", "a"]).append_column("shingles", pa.array([s.tobytes() for s in own], pa.binary()))
-                yield part.filter(keep)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_nodes(batches):
+            every: list[np.ndarray] = []
+            for batch in table.select(["text"]).to_batches():
+                for part in text_slices(batch):
+                    shingles, offsets = shingle_sets(*utf8(part.column("text")))
+                    every += [shingles[a:b] for a, b in zip(offsets, offsets[1:])]
+            keep = [bool(len(s)) and int(mixed(s).sum().astype(np.int64)) == a for s, a in zip(every, table["a"].to_pylist())]
+            every = [s for s, kept in zip(every, keep) if kept]
+            table = table.drop_columns(["text", "a"]).filter(pa.array(keep, pa.bool_()))
+            if not every:
+                continue
             at = Members(table)
             ids, weight = table["doc_id"].to_numpy(), table["copies"].to_numpy()
-            every = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
             links, partner = np.zeros(len(ids), np.int64), ids.copy()
             for start, end in zip(*at.groups()):
                 own = every[start:end]
@@ -280,8 +279,8 @@ def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
                                              names=["doc_id", "links", "partner"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    # texts travel, not their sets: hashes are larger than the words and can't be compressed
     rows = _sets_at(docs, places).select("doc_id", "text", "a", "node", "block", "side", "copies", "nodes")
-    rows = rows.mapInArrow(sets, f"doc_id {kind}, node long, block long, side int, copies long, nodes array<long>, shingles binary")
     return (rows.repartition("node", "block").sortWithinPartitions("node", "block")
             .mapInArrow(run, f"doc_id {kind}, links long, partner {kind}"))
 
