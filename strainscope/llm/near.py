@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +91,16 @@ def text_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, a long, b long, n long, sketch binary, nodes array<long>")
 
 
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """Texts dealt out and sorted by ``doc_id`` once and kept on the executors' disks, since each
+    split and the comparison join them by that column. Lost parts are made again."""
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = (docs.select("doc_id", "text").repartition(n, "doc_id").sortWithinPartitions("doc_id")
+             .persist(StorageLevel.DISK_ONLY))
+    texts.count()  # joins only see how the rows are dealt out once they are there
+    return texts
+
+
 def _sets_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Texts of ``places`` (``doc_id``, hashes ``a`` and ``b``, ...) as rows for ``_each_set``. The
     hashes tell rows of one id apart."""
@@ -320,6 +331,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = reliable_checkpoint(same.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                                          F.first("sketch").alias("sketch"), F.first("nodes").alias("nodes")), "texts")
     places = texts.select("doc_id", F.explode(F.array_distinct("nodes")).alias("node"))
+    by_id = texts_by_id(docs)
     settled = None
     for turn in range(SPLITS + 1):
         sizes = places.groupBy("node").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -328,7 +340,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         rest = places.join(large, "node", "left_anti")
         settled = rest if settled is None else settled.unionByName(rest)
-        places = reliable_checkpoint(split_nodes(docs, places.join(large, "node", "left_semi")), "places")
+        places = reliable_checkpoint(split_nodes(by_id, places.join(large, "node", "left_semi")), "places")
     if settled is not None:
         places = places.unionByName(settled).distinct()
         sizes = places.groupBy("node").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -338,7 +350,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = (_up_to_here(placed.join(about.select("doc_id", "n", "sketch", "nodes"), "doc_id"))
                .repartition("node", "block").sortWithinPartitions("node", "block"))
     chosen = reliable_checkpoint(hopeful(members), "hopeful")
-    links = reliable_checkpoint(compared(docs, _up_to_here(chosen.join(about.select("doc_id", "a", "copies", "nodes"), "doc_id"))), "links")
+    links = reliable_checkpoint(compared(by_id, _up_to_here(chosen.join(about.select("doc_id", "a", "copies", "nodes"), "doc_id"))), "links")
+    by_id.unpersist()
     classes = components(links.select(F.col("doc_id").alias("a"), F.col("partner").alias("b")))
     counted = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     result = (texts.select("a", "b", "n", "doc_id", "copies").join(counted, "doc_id", "left")
