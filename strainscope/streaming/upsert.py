@@ -11,7 +11,7 @@ recomputes *whole students*, and only the students the increment touches:
   were;
 * the table is stored in the same student-hash buckets; a merge writes new versions of
   the touched buckets only, and then a commit record naming every bucket's current
-  folder and the merged increments. Readers follow the newest complete commit, so a
+  folder and the increment merged with it. Readers follow the newest complete commit, so a
   merge that fails half-way leaves the table as it was, a restart resumes after the last
   committed increment, and re-merging a committed increment is a no-op.
 """
@@ -27,11 +27,13 @@ from strainscope.operators.clean import clean_stress
 from strainscope.operators.weekly import stat_columns, weekly_stress
 
 HISTORY_BUCKETS = 64
+# stands before increment ids in folder names, so they are never read back as numbers
+PREFIX = "i"
 KEYS = ["student_id", "week_start"]
 TABLE_COLUMNS = ["student_id", "week_start", "week", *stat_columns("stress")]
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("increments", T.ArrayType(T.StringType())),
+    T.StructField("increment", T.StringType()),
     T.StructField("buckets", T.ArrayType(T.StructType([
         T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType())]))),
 ])
@@ -46,20 +48,20 @@ class WeeklyStressStore:
         self.buckets = buckets
 
     # -- commits -------------------------------------------------------------------
-    def _commits(self) -> list:
+    def _commits(self) -> DataFrame:
+        """All commit records, one per merged increment."""
         try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException:
-            return []
-        return df.collect() if df.take(1) else []
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _head(self):
-        commits = self._commits()
-        return max(commits, key=lambda r: r["version"]) if commits else None
+        """The newest commit, or None; older ones stay on the executors."""
+        return self._commits().orderBy(F.desc("version")).first()
 
     def merged_increments(self) -> set[str]:
-        head = self._head()
-        return set(head["increments"]) if head else set()
+        """Ids of all merged increments; merges themselves never gather them."""
+        return {r["increment"] for r in self._commits().select("increment").collect()}
 
     @staticmethod
     def _bucket_map(head) -> dict[int, str]:
@@ -83,27 +85,27 @@ class WeeklyStressStore:
 
     def merge(self, raw_increment: DataFrame, increment_id: str) -> bool:
         """Merge one increment of raw stress answers; returns False if already merged."""
-        head = self._head()
-        done = set(head["increments"]) if head else set()
-        if increment_id in done:
+        if not self._commits().where(F.col("increment") == increment_id).isEmpty():
             return False
+        head = self._head()
         version = (head["version"] + 1) if head else 1
         clean = (clean_stress(raw_increment).filter(F.col("timestamp").isNotNull())
                  .select("student_id", "timestamp", "stress_level")
                  .withColumn("bucket", self._bucket()))
-        hist = f"{self.root}/history/increment={_part(increment_id)}"
+        hist = f"{self.root}/history/increment={PREFIX}{increment_id}"
         clean.write.mode("overwrite").partitionBy("bucket").parquet(hist)
 
         # schemas are given, as an increment without usable answers writes no files
         stored_inc = self.spark.read.schema(clean.schema).parquet(hist)
         touched = stored_inc.select("student_id").distinct()
         buckets = [r["bucket"] for r in stored_inc.select("bucket").distinct().collect()]
-        merged = sorted(done | {increment_id})
-        history = (self.spark.read.schema(T.StructType([*clean.schema.fields, T.StructField("increment", T.StringType())])).option("basePath", f"{self.root}/history")
-                   .parquet(f"{self.root}/history")
-                   .filter(F.col("increment").cast("string").isin([_part(i) for i in merged])
-                           & F.col("bucket").isin(buckets))
-                   .join(touched, "student_id", "left_semi"))
+        # answers of an increment whose merge failed half-way are there too, but don't count yet
+        merged = (self._commits().select("increment").union(self.spark.createDataFrame([(increment_id,)], "increment string"))
+                  .select(F.concat(F.lit(PREFIX), "increment").alias("increment")))
+        history_schema = T.StructType([*clean.schema.fields, T.StructField("increment", T.StringType())])
+        history = (self.spark.read.schema(history_schema).parquet(f"{self.root}/history")
+                   .filter(F.col("bucket").isin(buckets))
+                   .join(merged, "increment", "left_semi").join(touched, "student_id", "left_semi"))
         rebuilt = weekly_stress(history).select(*TABLE_COLUMNS)
         # only the touched buckets get a new version: their untouched students are copied
         old = self._read(self._bucket_paths(head, set(buckets)))
@@ -119,16 +121,11 @@ class WeeklyStressStore:
             if buckets else set()
         current = {b: p for b, p in current.items() if b not in buckets or b in written}
         entries = [(b, p) for b, p in sorted(current.items())]
-        commit = self.spark.createDataFrame([(version, merged, entries)], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(version, increment_id, entries)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/v={version}")
         return True
 
 
-def _part(increment_id: str) -> str:
-    """Partition value of an increment (prefixed so ids are never read back as numbers)."""
-    return f"i{increment_id}"
-
-
 def weekly_table_schema() -> T.StructType:
     """Schema of the stored weekly stress table."""
     fields = [T.StructField("student_id", T.StringType()), T.StructField("week_start", T.DateType()),

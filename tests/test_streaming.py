@@ -75,3 +75,17 @@ def test_failed_merge_leaves_table_as_before(spark, tmp_path, monkeypatch):
     assert store.merged_increments() == {"a"}
     assert store.merge(_answers(spark, 40, 2), "b")   # retry after the failure succeeds
     assert store.merged_increments() == {"a", "b"}
+
+
+@pytest.mark.parametrize("junk_at", [0, 1, 2])
+def test_increments_without_usable_answers_change_nothing(spark, tmp_path, junk_at):
+    junk = spark.createDataFrame([("Stress_u1.json", None, "3", None, None), (None, "x", None, "0,0", "7")], SCHEMA)
+    parts = [_answers(spark, 40, s) for s in range(2)]
+    store = upsert.WeeklyStressStore(spark, str(tmp_path / "store"), buckets=4)
+    for k, part in enumerate([*parts[:junk_at], junk, *parts[junk_at:]]):
+        assert store.merge(part, str(k))
+    assert store.merged_increments() == {"0", "1", "2"}
+    assert not store.merge(junk, str(junk_at))
+    want = weekly_stress(clean_stress(parts[0].unionByName(parts[1])))
+    cols = upsert.TABLE_COLUMNS
+    pd.testing.assert_frame_equal(_sorted(store.table(), cols), _sorted(want, cols), check_dtype=False)
