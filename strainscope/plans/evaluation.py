@@ -89,8 +89,9 @@ def select_model(spark: SparkSession, base: str) -> DataFrame:
         "feature_set", "model", "validation_auc", "test_auc", "test_ap", "test_f1", "rank")
 
 
-def model_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Winner per feature set (validation AUC), written as a small JSON summary."""
+def model_summary(spark: SparkSession, base: str, models_dir: str | None = None) -> DataFrame:
+    """Winner per feature set (validation AUC), written as a small JSON summary: to ``summary``
+    beside the models in ``models_dir``, or to a new folder if none is given."""
     lb = _leaderboard(_pred(spark, base))
     win = (lb.filter(F.col("validation_auc").isNotNull())
            .withColumn("r", F.row_number().over(Window.partitionBy("feature_set").orderBy("rank")))
@@ -100,7 +101,8 @@ def model_summary(spark: SparkSession, base: str) -> DataFrame:
                            T.StructField("model", T.StringType()),
                            T.StructField("validation_auc", T.DoubleType()),
                            T.StructField("test_auc", T.DoubleType())])
-    return write_table(win.coalesce(1), "model_summary", fmt="json", schema=schema)
+    return write_table(win.coalesce(1), "model_summary", fmt="json", schema=schema,
+                       path=f"{models_dir}/summary" if models_dir else None)
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:

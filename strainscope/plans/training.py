@@ -439,7 +439,9 @@ def train_burnout_models(spark: SparkSession, base: str, out_root: str | None =
             spark.createDataFrame([(fs, fm.family, a, b)], "feature_set string, model string, a double, b double") \
                 .coalesce(1).write.mode("overwrite").json(f"{out}/models/{fs}/calibration")
     demo = fit_monotone(spark, base)
-    artifacts.save_model(demo.drop("lower_bound"), f"{out}/demo_monotone")
+    artifacts.save_model(demo.drop("lower_bound"), f"{out}/demo_monotone", family="LogReg")
+    (results.where("winner = 1").select("feature_set", "model", "validation_auc", "test_auc")
+     .coalesce(1).write.mode("overwrite").json(f"{out}/models/summary"))
     background_sample(spark, base).write.mode("overwrite").option("header", True).csv(f"{out}/background")
     rows = []
     for r in results.collect():

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 
+from strainscope.plans import evaluation
 from strainscope.plans import ingest as I
 from strainscope.sources import artifacts
 from strainscope.sources.responses import read_modalities
@@ -63,3 +64,20 @@ def test_model_artifact_round_trip_and_missing(spark, small_dir, tmp_path):
     assert [r["feature"] for r in got][:2] == ["sleep_deficit", "stress_score"]
     empty = artifacts.load_model(spark, str(tmp_path / "nothing-here"))
     assert empty.count() == 0 and "weight" in empty.columns
+
+
+def test_saved_model_tells_its_family(spark, small_dir, tmp_path):
+    params = I.model_store(spark, small_dir)
+    artifacts.save_model(params, str(tmp_path / "demo"), family="LogReg")
+    artifacts.save_model(params, str(tmp_path / "plain"))
+    demo, plain = (artifacts.read_metadata(spark, str(tmp_path / name)).first() for name in ("demo", "plain"))
+    assert (demo["model"], demo["family"], demo["feature_set"]) == ("demo_monotone", "LogReg", "monotone")
+    assert plain["family"] == "demo_monotone" and plain["feature_names"] == demo["feature_names"]
+    assert artifacts.load_model(spark, str(tmp_path / "demo")).count() == len(demo["feature_names"])
+    assert artifacts.read_metadata(spark, str(tmp_path / "nothing-here")).isEmpty()
+
+
+def test_summary_is_written_beside_the_models(spark, small_dir, tmp_path):
+    found = evaluation.model_summary(spark, small_dir, str(tmp_path)).collect()
+    stored = [json.loads(line) for f in (tmp_path / "summary").glob("part-*") for line in f.read_text().splitlines()]
+    assert found and {(r["feature_set"], r["model"]) for r in found} == {(r["feature_set"], r["model"]) for r in stored}
