@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 import sentencepiece
@@ -71,6 +73,51 @@ def test_junk_is_harder_to_predict(docs, labels):
     assert got[1000]["perplexity"] is None and not got[1000]["kept"]
 
 
+def test_every_script_has_its_own_characters(spark):
+    """Made-up texts: most in 60 common letters, some in a rare script; junk mixes up the rare script's letters."""
+    rng, rows = random.Random(3), []
+    common, rare = [chr(0x4E00 + i) for i in range(60)], ["мо", "ла", "ти", "ку", "не"]
+    for i in range(400):
+        text = "".join(rng.choices(rare if i % 4 == 0 else common, k=200))
+        if i % 20 == 0:
+            text = "".join(rng.sample(text, len(text)))
+        rows.append((i, text, "rare" if i % 4 == 0 else "common"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 20 > 0)) for i in range(400)], "doc_id long, quality int")
+    got = {r["doc_id"]: r["kept"] for r in quality.classify(docs, labels).collect()}
+    assert not any(got[i] for i in range(0, 400, 20))
+    assert sum(got[i] for i in range(400) if i % 20) > 0.95 * 380
+
+
+def plain_kneser_ney(counts):
+    """Probability of each n-gram in ``counts``, by the textbook's recursion."""
+    if not next(iter(counts)):
+        return {"": 1 / 0x110000}
+    shorter = Counter({g[1:]: 0 for g in counts})
+    shorter.update(g[1:] for g, n in counts.items() if n)
+    lower, seen = plain_kneser_ney(shorter), Counter(counts.values())
+    y = seen[1] / max(seen[1] + 2 * seen[2], 1)
+    off = [0] + [min(max(k - (k + 1) * y * seen[k + 1] / max(seen[k], 1), 0.1), k) for k in (1, 2, 3)]
+    after = defaultdict(list)
+    for g, n in counts.items():
+        after[g[:-1]].append(n)
+    found = {}
+    for g, n in counts.items():
+        total = sum(after[g[:-1]])
+        left = sum(off[min(m, 3)] for m in after[g[:-1]]) / total if total else 1
+        found[g] = (n - off[min(n, 3)]) / max(total, 1) + left * lower[g[1:]]
+    return found
+
+
+def test_probabilities_equal_the_plain_recursion(spark):
+    rng = random.Random(6)
+    counts = {"".join(g): rng.choice([0, 0, 1, 1, 2, 3, 4, 9]) for g in product("abя日😀", repeat=4) if rng.random() < 0.5}
+    rows = [(bytearray(b"".join(ord(c).to_bytes(3) for c in g)), n) for g, n in counts.items()]
+    got = {"".join(chr(int.from_bytes(r["gram"][i:i + 3])) for i in range(0, 12, 3)): r["p"]
+           for r in quality.kneser_ney(spark.createDataFrame(rows, "gram binary, n long")).collect()}
+    assert got == pytest.approx(plain_kneser_ney(counts))
+
+
 def test_empty_tables(docs, labels):
     none = docs.limit(0)
     assert pieces.encode_texts(none).count() == quality.classify(none, labels).count() == 0
