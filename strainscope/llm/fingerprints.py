@@ -1,6 +1,6 @@
 """Fingerprints of documents: Merkle trees over sentences, paragraphs and sections.
 
-The leaves are sentences. A paragraph (a line) is hashed from its text, a section from its
+The leaves are sentences, long ones in several parts. A paragraph (a line) is hashed from its text, a section from its
 paragraphs and the root from its sections, so equal roots mean equal texts, and where two
 trees differ one finds the edited section, then the paragraph, then the sentence. A section
 ends where a paragraph's hash ends in 0, so an added paragraph moves no later border.
@@ -15,12 +15,25 @@ from strainscope.sources.tables import read_table
 
 # documents whose neighbours are looked up together: those with equal id div IDS
 IDS = 2048
+# sentences of more characters are cut, on average after every CUT_WORDS words
+LONG, CUT_WORDS = 64, 4
+# where words end: after anything but letters, and after each letter of scripts without spaces (Thai,
+# Lao, Burmese, Khmer, Japanese and Chinese) or of endless words
+WORD_END = (r"(?<=[[^\p{L}\p{M}]\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+            r"|(?<=\p{L}{32})")
+
+
+def cut_sentence(sentence: Column) -> Column:
+    """Put line breaks into a long sentence after words chosen by their hash, so that an edit
+    moves no border elsewhere."""
+    words = F.transform(F.split(sentence, WORD_END), lambda w: F.when(F.xxhash64(w) % CUT_WORDS == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.when(F.length(sentence) > LONG, F.rtrim(F.array_join(words, ""), F.lit("\n"))).otherwise(sentence)
 
 
 def leaves(text: Column) -> Column:
-    """A 32-bit code for each sentence, in order. Null is taken as empty."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?]) |\n"),
-                       lambda s: F.shiftright(F.xxhash64(s), 32).cast("int"))
+    """A 32-bit code for each sentence or part of a long one, in order. Null is taken as empty."""
+    sentences = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?]) |\n"), cut_sentence)
+    return F.transform(F.split(F.array_join(sentences, "\n"), r"\n"), lambda s: F.shiftright(F.xxhash64(s), 32).cast("int"))
 
 
 def paragraph_hashes(text: Column) -> Column:

@@ -108,6 +108,17 @@ def test_fingerprints_follow_the_next_document(docs):
     assert len(set(by_print.values())) == len(by_print)
 
 
+def test_texts_without_sentence_ends_stay_alike(spark):
+    """Made-up texts in words, in a script without spaces, and in one endless word."""
+    rng = random.Random(8)
+    some = {"words": lambda: "".join(rng.choices("abcdefgh", k=5)) + " ", "han": lambda: chr(rng.randrange(0x4E00, 0x5E00)),
+            "endless": lambda: rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")}
+    for kind, word in some.items():
+        rows = [(i, "".join(word() for _ in range(400))) for i in range(10)]
+        for r in fingerprints.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+            assert r["near_edited"] > 0.15 and r["near_edited"] > r["near_next"], (kind, r)
+
+
 def test_tree_locates_an_edit(spark):
     lines = [f"Line {i}. It goes on." for i in range(60)]
     other = [*lines[:30], "Line 30. It went on.", *lines[31:]]
