@@ -30,8 +30,9 @@ PASSAGE_WORDS = 4
 THRESHOLD = 0.7
 # largest step of any vector and softmax weight, and the step per unit of error of the bias
 RATES = (1.0, 0.05, 2.0)
-# at most this many labelled texts of either class are used to fit
+# at most about this many labelled texts of either class are used to fit, none longer than this
 SAMPLE_PER_CLASS = 3000
+SAMPLE_TEXT_BYTES = 16_384
 
 
 @dataclass
@@ -57,10 +58,8 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 30, seed: int = 7) ->
     bias = 0.0
     speed: list = [0.0, 0.0]
     text_of = np.repeat(np.arange(len(texts)), corpus.lengths)
-    starts = np.cumsum(corpus.lengths) - corpus.lengths
-    passage = (np.arange(len(text_of)) - starts[text_of]) // PASSAGE_WORDS
-    first = np.flatnonzero(np.diff(text_of, prepend=-1) | np.diff(passage, prepend=-1))
-    owner, size = text_of[first], np.diff(np.append(first, len(text_of)))
+    first, size, owner = passages(corpus.lengths)
+    nonempty = np.flatnonzero(corpus.lengths)
     for step in range(rounds):
         means = np.stack([corpus.means(vectors[:, k]) for k in range(VECTOR_SIZE)], axis=1)
         value = means @ out
@@ -69,15 +68,16 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 30, seed: int = 7) ->
             error = weight * (1 / (1 + np.exp(-np.clip(logit + bias, -30, 30))) - y)
             g = np.bincount(corpus.words, (error / np.maximum(corpus.lengths, 1))[text_of], corpus.n_words)
         else:
-            each = np.add.reduceat(value[corpus.words], first) / size
-            order = np.lexsort((each, owner))
-            top = order[np.flatnonzero(np.diff(owner[order], append=-1))]
+            each = passage_means(value[corpus.words], first, size)
+            best = np.zeros(len(texts))
+            best[nonempty] = np.maximum.reduceat(each, np.searchsorted(owner, nonempty))
+            hits = np.flatnonzero(each == best[owner])
+            top = hits[np.diff(owner[hits], prepend=-1) > 0]
             error = np.zeros(len(texts))
-            error[owner[top]] = 1 / (1 + np.exp(-np.clip(each[top] + bias, -30, 30))) - y[owner[top]]
-            error *= weight
-            chosen = np.zeros(len(first))
-            chosen[top] = error[owner[top]] / size[top]
-            g = np.bincount(corpus.words, np.repeat(chosen, size), corpus.n_words)
+            error[nonempty] = weight[nonempty] * (1 / (1 + np.exp(-np.clip(each[top] + bias, -30, 30))) - y[nonempty])
+            within = np.arange(size[top].sum()) - np.repeat(np.cumsum(size[top]) - size[top], size[top])
+            words = corpus.words[np.repeat(first[top], size[top]) + within]
+            g = np.bincount(words, np.repeat(error[nonempty] / size[top], size[top]), corpus.n_words)
         steps = (np.stack([corpus.spread(g * out[k]) for k in range(VECTOR_SIZE)], axis=1), g @ means, error.sum())
         for i, (value, gradient) in enumerate(zip((vectors, out), steps)):
             # one scale for all n-grams: those that few texts bear out move little
@@ -87,6 +87,21 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 30, seed: int = 7) ->
     return ToxicityModel((vectors @ out)[:, None].astype(np.float32), float(bias))
 
 
+def passages(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and text of every run of ``PASSAGE_WORDS`` words; a shorter text
+    is one passage."""
+    runs = np.where(lengths, np.maximum(lengths - PASSAGE_WORDS + 1, 1), 0)
+    owner = np.repeat(np.arange(len(lengths)), runs)
+    first = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs) + (np.cumsum(lengths) - lengths)[owner]
+    return first, np.minimum(lengths, PASSAGE_WORDS)[owner], owner
+
+
+def passage_means(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Mean of the words' values in each passage."""
+    total = np.append(0.0, np.cumsum(values, dtype=float))
+    return (total[first + size] - total[first]) / size
+
+
 class Scorer:
     """Scores texts in one Python worker."""
 
@@ -102,27 +117,25 @@ class Scorer:
             words += own
         top = np.zeros(len(texts))
         if words:
-            value = self.words.rows(words)[:, 0]
-            text_of = np.repeat(np.arange(len(texts)), lengths)
-            starts = np.cumsum(lengths) - lengths
-            first = np.flatnonzero((np.arange(len(words)) - starts[text_of]) % PASSAGE_WORDS == 0)
-            each = np.add.reduceat(value, first, dtype=float) / np.diff(np.append(first, len(words)))
+            first, size, owner = passages(lengths)
+            each = passage_means(self.words.rows(words)[:, 0], first, size)
             full = np.flatnonzero(lengths)
-            top[full] = np.maximum.reduceat(each, np.searchsorted(text_of[first], full))
+            top[full] = np.maximum.reduceat(each, np.searchsorted(owner, full))
         return 1 / (1 + np.exp(-np.clip(top + self.model.bias, -30, 30)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> list[tuple]:
-    """``(text, toxic)`` of at most about ``per_class`` labelled documents of either class,
-    chosen by a hash of their ids."""
+    """``(text, toxic)`` of at most about ``per_class`` labelled documents of either class, chosen
+    by a hash of their ids. Texts above ``SAMPLE_TEXT_BYTES`` are left out of the sample."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.lit(0.0)
     for label, n in counts.items():
         share = F.when(F.col("toxic") == label, min(1.0, per_class / n)).otherwise(share)
     chosen = known.where((F.abs(F.xxhash64("doc_id")) % 1_000_000) < share * 1_000_000)
-    rows = (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
-            .orderBy("doc_id", "text").toArrow())
+    # the chosen ids are few whatever the table's size, so no text is shuffled to find them
+    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+            .join(F.broadcast(chosen), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     return list(zip(rows["text"].to_pylist(), rows["toxic"].to_pylist()))
 
 
