@@ -107,8 +107,11 @@ def test_split_counts_and_fold_totals_follow_the_rules(spark, small_dir):
     assert set(folds["student_id"]) == train
 
 
-def test_smote_neighbours_exact_in_ten_dimensions(spark):
+@pytest.mark.parametrize("ring", [2048, 8])
+def test_smote_neighbours_exact_in_ten_dimensions(spark, monkeypatch, ring):
+    from strainscope.operators import neighbours
     from strainscope.operators.smote import _neighbour_lists
+    monkeypatch.setattr(neighbours, "RING", ring)
     rng = np.random.default_rng(4)
     pts = rng.normal(size=(60, 10)) * np.linspace(3, 0.2, 10)   # correlated spread
     rows = [(f"p{i}", [float(v) for v in p], 1) for i, p in enumerate(pts)]
@@ -122,6 +125,23 @@ def test_smote_neighbours_exact_in_ten_dimensions(spark):
         assert np.allclose(have, want, atol=1e-9)
 
 
+def test_neighbour_search_skips_most_of_a_clustered_table(spark, monkeypatch):
+    from strainscope.operators import neighbours
+    monkeypatch.setattr(neighbours, "RING", 20)
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(12, 77)) * 5
+    pts = np.repeat(centres, 40, axis=0) + rng.normal(size=(480, 77)) * 0.1
+    df = spark.createDataFrame([(f"p{i:03}", p.tolist(), 1) for i, p in enumerate(pts)], neighbours.POINT)
+    placed, pivots = neighbours.rings(df)
+    edges = [tuple(r) for r in placed.groupBy("pivot", "ring").agg(F.min("away"), F.max("away")).collect()]
+    probes = neighbours.searches(placed.withColumn("bound", F.lit(2.0)), edges, pivots)
+    # each search compares at most 20 points; all pairs would be 480 for each
+    assert probes.count() * 20 < 480 * 480 / 3
+    near = neighbours.near_points(df, 5).toPandas().sort_values(["pkey", "d"]).groupby("pkey")["d"].apply(lambda d: d.iloc[4])
+    away = np.sort(np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1)), axis=1)[:, 5]
+    assert np.allclose(near.to_numpy(), away)
+
+
 def test_grid_search_mechanics_on_a_small_grid(spark, small_dir, tmp_path):
     grids = {"LogReg": [{"C": 0.1}, {"C": 1.0}],
              "RandomForest": [{"n_estimators": 10, "max_depth": 3, "min_samples_split": 2}]}
