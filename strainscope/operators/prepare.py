@@ -163,6 +163,20 @@ def fit_scaler(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]
     return out
 
 
+def fit_preparation(df: DataFrame, cols: list[str]) -> tuple[dict, dict]:
+    """What ``fit_means`` gives, and what ``fit_scaler`` gives once the gaps are filled with these
+    means, in one pass however many columns there are."""
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    found = (df.select(F.posexplode(values)).groupBy("pos")
+             .agg(F.avg("col"), F.var_pop("col"), F.count("col"), F.count(F.lit(1))).collect())
+    means, scaler = dict.fromkeys(cols), {}
+    for pos, mean, variance, known, n in found:
+        means[cols[pos]] = mean
+        if mean is not None:
+            scaler[cols[pos]] = (mean, math.sqrt(variance * known / n) or 1.0)
+    return means, scaler
+
+
 def standard_scale(df: DataFrame, cols: list[str], params: dict | None = None,
                    keep: list[str] | None = None) -> tuple[DataFrame, dict]:
     """(x - mean) / population std, a zero spread counting as one."""

@@ -4,17 +4,27 @@ matrices -> model fits, grid search, calibration and the monotone demo model.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strainscope.operators import linear as L
 from strainscope.operators import prepare as R
+from strainscope.operators.metrics import classification_metrics, fit_platt, ranking_metrics
+from strainscope.operators.models import FAMILIES, GRIDS, fit_bounded_logistic
+from strainscope.operators.search import as_matrix, candidate_scores, fit_models, state_of
+from strainscope.operators.smote import smote as oversample
 from strainscope.operators.weekly import DEMO_FEATURES
 from strainscope.plans import features
+from strainscope.session import new_scratch_path, reliable_checkpoint
+from strainscope.sources import artifacts, trained
 from strainscope.sources.tables import MODEL_FEATURES, read_table
+from strainscope.sources.trained import Preparation, TrainedModel
 
 KEYS = ["student_id", "week_start"]
 IMPUTE_COLUMNS = ["stress_mean", "stress_std", "stress_z_mean", "stress_z_std"]
@@ -52,18 +62,16 @@ def prepare_matrix(df: DataFrame, names: list[str], fit_rows: DataFrame | None =
     (default: all rows); returns (frame with a ``features`` array, used names, params)."""
     keep = keep if keep is not None else ["student_id", "week_start", "burnout_risk"]
     fit_rows = fit_rows if fit_rows is not None else df
-    means = R.fit_means(fit_rows, names)
+    means, scaler = R.fit_preparation(fit_rows, names)
     used = [n for n in names if means.get(n) is not None]
     imputed, _ = R.mean_impute(df, used, means, keep=keep)
-    fit_imputed, _ = R.mean_impute(fit_rows, used, means, keep=[])
-    scaled, scaler = R.standard_scale(imputed, used, R.fit_scaler(fit_imputed, used), keep=keep)
+    scaled, _ = R.standard_scale(imputed, used, scaler, keep=keep)
     out = scaled.select(*keep, F.array(*[F.col(n) for n in used]).alias("features"))
     return out, used, {"means": means, "scaler": scaler}
 
 
 def smote(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED) -> DataFrame:
     """Demo-model training matrix (imputed, standardised) balanced with synthetic rows."""
-    from strainscope.operators.smote import smote as oversample
     names = model_feature_names(spark, base)
     labelled = _labelled(spark, base, names)
     matrix, _, _ = prepare_matrix(labelled, names)
@@ -129,9 +137,9 @@ FROM ({features.WEEKLY_PANEL_SQL}) p JOIN ({features.BURNOUT_LABEL_SQL}) l USING
 
 FEATURE_SETS = {"baseline": ("LogReg", "baseline"), "multimodal": ("LogReg", "multimodal")}
 DEMO_LOWER_BOUNDS = (0.1, 0.1, 0.1, 0.1, 0.3)
-# Independent candidate fits submitted concurrently (each is a chain of small jobs).
-# candidates fitted at the same time; each takes up to about half a GB of the driver's heap
-FIT_PARALLELISM = 2
+BACKGROUND_ROWS = 200
+# matrices prepared at the same time; each is a chain of small jobs
+PREPARED_TOGETHER = 8
 
 
 def feature_set_names(spark: SparkSession, base: str, feature_set: str) -> list[str]:
@@ -141,77 +149,48 @@ def feature_set_names(spark: SparkSession, base: str, feature_set: str) -> list[
 
 def labelled_with_splits(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED) -> DataFrame:
     """Labelled temporal panel with each student's split, materialised once."""
-    from strainscope.session import reliable_checkpoint
     labelled = _labelled(spark, base)
     split = R.group_split(labelled, seed=seed)
     return reliable_checkpoint(labelled.join(split, "student_id"))
 
 
-def prepared_splits(panel: DataFrame, names: list[str], seed: int = R.DEFAULT_SEED,
-                    train_filter=None):
-    """(balanced train matrix, validation matrix, test matrix, used names).
+def learning_matrix(rows: DataFrame, names: list[str], name: str, seed: int = R.DEFAULT_SEED) -> tuple[DataFrame, Preparation]:
+    """Rows of the panel as a written matrix; ``held`` names the held-out part of a row, or is null.
 
-    Imputation and scaling are fitted on training rows only; SMOTE runs on the scaled
-    training rows only, so synthetic rows never reach evaluation.
+    Imputation, scaling and SMOTE are fitted on rows that aren't held, and no synthetic row is held.
     """
-    from strainscope.operators.smote import smote as oversample
-    from strainscope.session import reliable_checkpoint
-    keep = ["student_id", "week_start", "burnout_risk", "split"]
-    train_rows = panel.filter(F.col("split") == "train") if train_filter is None else train_filter
-    matrix, used, _ = prepare_matrix(panel, names, fit_rows=train_rows, keep=keep)
-    matrix = reliable_checkpoint(matrix)
-    train = matrix.filter(F.col("split") == "train").drop("split")
-    balanced = reliable_checkpoint(oversample(train, ["student_id", "week_start"], seed=seed))
-    return (balanced, matrix.filter(F.col("split") == "validation").drop("split"),
-            matrix.filter(F.col("split") == "test").drop("split"), used)
-
-
-def _auc(scored: DataFrame) -> float | None:
-    from strainscope.operators.metrics import ranking_metrics
-    rows = scored.select(F.lit("m").alias("g"), "probability", F.col("burnout_risk").alias("y_true"))
-    r = ranking_metrics(rows, group=["g"]).first()
-    return r["auc"] if r else None
-
-
-def _held_out_aucs(fitted, *matrices: DataFrame) -> list[float | None]:
-    """AUC on each matrix. They are scored together, and the scores stored, since ranking reads
-    them several times and a large forest is slow to score."""
-    from strainscope.operators.metrics import ranking_metrics
-    from strainscope.session import reliable_checkpoint
-    rows = reduce(DataFrame.unionByName, [m.select(F.lit(i).alias("g"), "features", F.col("burnout_risk").alias("y_true"))
-                                          for i, m in enumerate(matrices)])
-    scores = reliable_checkpoint(fitted.score(rows).select("g", "probability", "y_true"), "scores")
-    found = {r["g"]: r["auc"] for r in ranking_metrics(scores, group=["g"]).collect()}
-    return [found.get(i) for i in range(len(matrices))]
-
-
-FIT_SCHEMA = T.StructType([
-    T.StructField("feature_set", T.StringType()), T.StructField("model", T.StringType()),
-    T.StructField("params", T.StringType()), T.StructField("train_rows", T.LongType()),
-    T.StructField("synthetic_rows", T.LongType()), T.StructField("validation_auc", T.DoubleType()),
-    T.StructField("test_auc", T.DoubleType()),
-])
+    matrix, _, prep = prepare_matrix(rows, names, rows.where("held is null"), [*KEYS, "burnout_risk", "held"])
+    matrix = reliable_checkpoint(matrix, "matrix")
+    train = oversample(matrix.where("held is null").drop("held"), KEYS, seed=seed)
+    scale = [prep["scaler"].get(n, (0.0, 1.0)) for n in names]
+    preparation = Preparation(names, [prep["means"][n] for n in names], [c for c, _ in scale], [s for _, s in scale])
+    both = as_matrix(train, name).unionByName(as_matrix(matrix.where("held is not null"), name))
+    return reliable_checkpoint(both, "matrix"), preparation
+
+
+def _in_parallel(work, items: list) -> list:
+    with ThreadPoolExecutor(max_workers=PREPARED_TOGETHER) as pool:
+        return list(pool.map(work, items))
+
+
+FIT_SCHEMA = ("feature_set string, model string, params string, train_rows long, synthetic_rows long, "
+              "validation_auc double, test_auc double")
 
 
 def fit_family(spark: SparkSession, base: str, family: str, feature_set: str = "multimodal",
                grid: list[dict] | None = None) -> DataFrame:
-    """Fit every candidate of a family on the training students; report held-out AUCs."""
-    import json
-    from strainscope.operators import models as MD
+    """Fit every candidate of a family on the training students; report held-out AUCs, which are
+    null where a split or the training students hold one class only."""
+    grid = grid or GRIDS[family]
     panel = labelled_with_splits(spark, base)
-    train, val, test, used = prepared_splits(panel, feature_set_names(spark, base, feature_set))
-    n_train = train.count()
-    n_syn = train.filter(F.col("synthetic") == 1).count()
-
-    def run(params):
-        fm = MD.fit(family, params, train, n_features=len(used))
-        return (feature_set, family, json.dumps(params, sort_keys=True), n_train, n_syn,
-                *_held_out_aucs(fm, val, test))
-
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-        rows = list(pool.map(run, grid or MD.GRIDS[family]))
-    return spark.createDataFrame(rows, FIT_SCHEMA)
+    held = F.when(F.col("split") != "train", F.col("split"))
+    matrix, _ = learning_matrix(panel.withColumn("held", held), feature_set_names(spark, base, feature_set), feature_set)
+    n, synthetic = matrix.where("held is null").agg(F.count(F.lit(1)), F.coalesce(F.sum("synthetic"), F.lit(0))).first()
+    scores = reliable_checkpoint(candidate_scores(matrix, {family: grid}), "scores")
+    auc = {(r["params"], r["held"]): r["auc"] for r in ranking_metrics(scores, ["params", "held"]).collect()}
+    return spark.createDataFrame(
+        [(feature_set, family, key, n, synthetic, auc.get((key, "validation")), auc.get((key, "test")))
+         for key in (json.dumps(p, sort_keys=True) for p in grid)], FIT_SCHEMA)
 
 
 def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
@@ -236,126 +215,93 @@ def fit_rbf_svm(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- grid search
 
-GRID_SCHEMA = T.StructType([
-    T.StructField("feature_set", T.StringType()), T.StructField("model", T.StringType()),
-    T.StructField("params", T.StringType()), T.StructField("cv_auc", T.DoubleType()),
-    T.StructField("validation_auc", T.DoubleType()), T.StructField("test_auc", T.DoubleType()),
-    T.StructField("winner", T.IntegerType()),
-])
-
-
-def _fold_matrices(panel: DataFrame, folds: DataFrame, names: list[str], n_folds: int, seed: int):
-    """Per fold: (balanced fold-train matrix, fold-validation matrix), prepared once and
-    materialised; preprocessing and SMOTE are fitted inside the fold's training rows."""
-    from strainscope.operators.smote import smote as oversample
-    from strainscope.session import reliable_checkpoint
-    train = panel.filter(F.col("split") == "train").join(folds.select("student_id", "fold"), "student_id")
-    keep = ["student_id", "week_start", "burnout_risk", "fold"]
-    out = []
-    for f in range(n_folds):
-        fit_rows = train.filter(F.col("fold") != f)
-        matrix, used, _ = prepare_matrix(train, names, fit_rows=fit_rows, keep=keep)
-        matrix = reliable_checkpoint(matrix)
-        fold_train = matrix.filter(F.col("fold") != f).drop("fold")
-        fold_val = matrix.filter(F.col("fold") == f).drop("fold")
-        out.append((reliable_checkpoint(oversample(fold_train, ["student_id", "week_start"], seed=seed)),
-                    fold_val, used))
-    return out
-
-
-def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None,
-                    feature_sets=("baseline", "multimodal"), n_folds: int = 3,
-                    seed: int = R.DEFAULT_SEED, parallelism: int = FIT_PARALLELISM,
-                    save_root: str | None = None):
-    """Grouped k-fold search per feature set and family; the best candidate (mean fold AUC)
-    is refitted on all training students and scored on validation and test students.
-
-    Returns (results DataFrame, {feature_set: winning FittedModel}).
+GRID_COLUMNS = ["feature_set", "model", "params", "cv_auc", "validation_auc", "test_auc", "winner"]
+SEARCH_SCHEMA = ("feature_set string, model string, params string, cv_auc double, validation_auc double, test_auc double, "
+                 "winner int, test_ap double, test_f1 double, platt_a double, platt_b double, calibrated_test_brier double, "
+                 "artifact string")
+
+
+def fit_and_save(spark: SparkSession, panel: DataFrame, matrices: dict[str, tuple[DataFrame, Preparation]],
+                 wanted: list[tuple[str, str, dict]], root: str) -> tuple[dict[tuple[str, str], tuple], DataFrame]:
+    """Fit (feature set, family, params) each on the training students, calibrate it on the validation
+    students and save it with its background. Returns folder and sigmoid by feature set and family,
+    and the scores of validation and test students before and after calibration."""
+    fitted = reliable_checkpoint(fit_models(reduce(DataFrame.unionByName, [m for m, _ in matrices.values()]), wanted), "fitted")
+    held = reliable_checkpoint(panel.where("split <> 'train'"), "held")
+
+    def finish(item):
+        fs, family, params = item
+        preparation, path = matrices[fs][1], f"{root}/{fs}/{family}"
+        state = fitted.where((F.col("matrix") == fs) & (F.col("family") == family))
+        background = R.background_sample(panel.where("split = 'train'").select(*KEYS, *preparation.names), KEYS, BACKGROUND_ROWS)
+        model = TrainedModel(family, params, preparation, None, state_of(state), np.zeros((0, 0)))
+        scores = reliable_checkpoint(
+            model.score(held.withColumn("y_true", F.col("burnout_risk")), [*KEYS, "split", "y_true"])
+            .select(F.lit(fs).alias("feature_set"), F.lit(family).alias("model"), "split", "y_true",
+                    F.col("raw_probability").alias("probability")), "scores")
+        sigmoids = fit_platt(scores.where("split = 'validation'"))
+        a, b = next(iter(sigmoids.values()))[:2] if sigmoids else (None, None)
+        trained.save(spark, path, family, params, preparation, (a, b) if sigmoids else None, state, background)
+        calibrated = 1 / (1 + F.exp(a * F.col("probability") + b)) if sigmoids else F.col("probability")
+        return (fs, family), (path, a, b), scores.withColumn("calibrated", calibrated)
+
+    done = _in_parallel(finish, wanted)
+    return {key: saved for key, saved, _ in done}, reduce(DataFrame.unionByName, [scores for _, _, scores in done])
+
+
+def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None, feature_sets=("baseline", "multimodal"),
+                    n_folds: int = 3, seed: int = R.DEFAULT_SEED, save_root: str | None = None) -> DataFrame:
+    """Grouped k-fold search per feature set and family. The best candidate (mean fold AUC) is refitted
+    on all training students, scored on validation and test students, calibrated and saved.
+
+    The folds of all feature sets are prepared side by side and written once; then all candidates
+    learn in one job, and all refits in another.
     """
-    import json
-    from concurrent.futures import ThreadPoolExecutor
-
-    from strainscope.operators import models as MD
-    grids = grids or MD.GRIDS
+    grids = grids or GRIDS
     panel = labelled_with_splits(spark, base, seed)
-    split = panel.select("student_id", "split").distinct()
-    folds = R.group_kfold(panel, split, n_folds=n_folds, seed=seed)
-    rows, winners = [], {}
+    folds = R.group_kfold(panel, panel.select("student_id", "split").distinct(), n_folds=n_folds, seed=seed)
+    train = reliable_checkpoint(panel.where("split = 'train'").join(folds.select("student_id", "fold"), "student_id"))
+    names = {fs: feature_set_names(spark, base, fs) for fs in feature_sets}
+
+    def prepare(item):
+        fs, fold = item
+        rows = train.withColumn("held", F.when(F.col("fold") == fold, F.lit("fold")) if fold is not None else F.lit(None).cast("string"))
+        return learning_matrix(rows, names[fs], fs if fold is None else f"{fs}/{fold}", seed)
+
+    items = [(fs, fold) for fs in feature_sets for fold in (*range(n_folds), None)]
+    prepared = dict(zip(items, _in_parallel(prepare, items)))
+    scores = reliable_checkpoint(candidate_scores(
+        reduce(DataFrame.unionByName, [m for (_, fold), (m, _) in prepared.items() if fold is not None]), grids), "scores")
+    aucs: dict[tuple, list[float]] = {}
+    for r in ranking_metrics(scores, ["matrix", "family", "params"]).where("auc is not null").collect():
+        aucs.setdefault((r["matrix"].rsplit("/", 1)[0], r["family"], r["params"]), []).append(r["auc"])
+    best = {}
     for fs in feature_sets:
-        names = feature_set_names(spark, base, fs)
-        prepared = _fold_matrices(panel, folds, names, n_folds, seed)
-        tasks = [(fam, p, f) for fam in MD.FAMILIES if fam in grids for p in grids[fam]
-                 for f in range(n_folds)]
-        # longest fits first, so the slowest candidates do not start last
-        tasks.sort(key=lambda t: -_fit_cost(t[0], t[1]))
-
-        def run(task):
-            fam, p, f = task
-            tr, va, used = prepared[f]
-            try:
-                return task, _held_out_aucs(MD.fit(fam, p, tr, seed=seed, n_features=len(used)), va)[0]
-            except MD.SingleClassError:
-                return task, None      # a fold whose training students hold one class
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(run, tasks))
-        train, val, test, used = prepared_splits(panel, names, seed)
-        best = []
-        for fam in (f for f in MD.FAMILIES if f in grids):
-            scores = []
-            for p in grids[fam]:
-                aucs = [a for (tf, tp, _), a in results if tf == fam and tp == p and a is not None]
-                scores.append((sum(aucs) / len(aucs) if aucs else float("-inf"), p))
-            cv, params = max(scores, key=lambda s: s[0])
-            best.append((fam, params, cv))
-
-        def refit(item):
-            fam, params, cv = item
-            fm = MD.fit(fam, params, train, seed=seed, n_features=len(used))
-            return [fs, fam, json.dumps(params, sort_keys=True), cv if cv != float("-inf") else None,
-                    *_held_out_aucs(fm, val, test), 0, fm]
-
-        # the families' refits are independent: run them concurrently as well
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fam_rows = list(pool.map(refit, best))
-        ranked = sorted(range(len(fam_rows)), key=lambda i: (
-            -(fam_rows[i][4] if fam_rows[i][4] is not None else float("-inf")), i))
-        fam_rows[ranked[0]][6] = 1
-        winners[fs] = (fam_rows[ranked[0]][7], used, val, test)
-        rows += [tuple(r[:7]) for r in fam_rows]
-        if save_root:
-            save_fitted(spark, fam_rows[ranked[0]][7], used, fs, f"{save_root}/{fs}")
-    return spark.createDataFrame(rows, GRID_SCHEMA), winners
-
-
-def _fit_cost(family: str, params: dict) -> float:
-    """Rough relative cost of one fit, used only to order the work."""
-    if family == "RandomForest":
-        return params["n_estimators"] * (params["max_depth"] or 30)
-    if family == "GradientBoosting":
-        return params["n_estimators"] * params["max_depth"] * 4
-    return 50.0 if family == "SVM" else 10.0
-
-
-def save_fitted(spark: SparkSession, fm, names: list[str], feature_set: str, path: str) -> None:
-    """Save a fitted family model with its ordered feature names and family name."""
-    import json
-    meta = {"family": fm.family, "feature_set": feature_set, "feature_names": names,
-            "params": fm.params}
-    if fm.family == "SVM":
-        meta["fourier_weights"] = fm.extra["W"].tolist()
-        meta["fourier_offsets"] = fm.extra["b"].tolist()
-        meta["platt"] = list(fm.extra["platt"])
-    fm.model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/metadata")
+        for family in (f for f in FAMILIES if f in grids):
+            mean = lambda p: float(np.mean(aucs.get((fs, family, json.dumps(p, sort_keys=True)), [-1.0])))
+            best[fs, family] = max(grids[family], key=mean), max(map(mean, grids[family]))
+    root = save_root or new_scratch_path(spark, "models")
+    saved, held = fit_and_save(spark, panel, {fs: prepared[fs, None] for fs in feature_sets},
+                               [(fs, family, params) for (fs, family), (params, _) in best.items()], root)
+    group = ["feature_set", "model", "split"]
+    scored = held.withColumn("y_pred", (F.col("probability") >= 0.5).cast("int"))
+    brier = held.groupBy(*group).agg(F.avg((F.col("calibrated") - F.col("y_true")) ** 2).alias("calibrated_brier"))
+    found = {tuple(r[c] for c in group): r for r in ranking_metrics(scored, group)
+             .join(classification_metrics(scored, group), group).join(brier, group).collect()}
+    # a split without any student has no figures
+    figure = lambda key, split, name: found[*key, split][name] if (*key, split) in found else None
+    ranks = {key: figure(key, "validation", "auc") or -1.0 for key in best}
+    winners = {max((key for key in best if key[0] == fs), key=ranks.get) for fs in feature_sets}
+    return spark.createDataFrame([
+        (*key, json.dumps(params, sort_keys=True), cv if cv >= 0 else None, figure(key, "validation", "auc"),
+         figure(key, "test", "auc"), int(key in winners), figure(key, "test", "ap"), figure(key, "test", "f1"),
+         saved[key][1], saved[key][2], figure(key, "test", "calibrated_brier"), saved[key][0])
+        for key, (params, cv) in best.items()], SEARCH_SCHEMA)
 
 
 def grid_search(spark: SparkSession, base: str) -> DataFrame:
     """Full search over the four families' grids on both feature sets."""
-    from strainscope.session import new_scratch_path
-    res, _ = run_grid_search(spark, base, save_root=new_scratch_path(spark, "models"))
-    return res
+    return run_grid_search(spark, base).select(*GRID_COLUMNS)
 
 
 # ---------------------------------------------------------------- monotone demo model
@@ -374,15 +320,13 @@ def fit_monotone(spark: SparkSession, base: str, seed: int = R.DEFAULT_SEED,
     """Five-feature demo model on all labelled rows (impute, scale, SMOTE, bounded L2
     logistic regression). Returned in the saved-model parameter layout, so it scores with
     the same expressions as a loaded model."""
-    from strainscope.operators import models as MD
-    from strainscope.operators.smote import smote as oversample
     names = list(DEMO_FEATURES)
     labelled = _labelled(spark, base, names)
     matrix, used, prep = prepare_matrix(labelled, names)
     balanced = oversample(matrix, ["student_id", "week_start"], seed=seed)
-    fm = MD.fit_bounded_logistic(balanced, [lower_bounds[names.index(n)] for n in used], reg)
-    w = fm.model.coefficients.toArray()
-    b0 = float(fm.model.intercept)
+    fm = fit_bounded_logistic(balanced, [lower_bounds[names.index(n)] for n in used], reg)
+    w = fm.coefficients.toArray()
+    b0 = float(fm.intercept)
     rows = []
     for i, n in enumerate(used):
         mean, spread = prep["scaler"][n]
@@ -399,60 +343,22 @@ def fit_monotone_logistic(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole training job
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("feature_set", T.StringType()),
-    T.StructField("model", T.StringType()), T.StructField("params", T.StringType()),
-    T.StructField("cv_auc", T.DoubleType()), T.StructField("validation_auc", T.DoubleType()),
-    T.StructField("test_auc", T.DoubleType()), T.StructField("winner", T.IntegerType()),
-    T.StructField("platt_a", T.DoubleType()), T.StructField("platt_b", T.DoubleType()),
-    T.StructField("calibrated_test_auc", T.DoubleType()),
-    T.StructField("calibrated_test_brier", T.DoubleType()), T.StructField("artifact", T.StringType()),
-])
-
-
 def train_burnout_models(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Answers -> labelled panel -> grid search on both feature sets -> Platt calibration of
-    each winner on validation students -> monotone demo model -> saved artifacts.
+    """Answers -> labelled panel -> grid search on both feature sets, with calibrated and saved models
+    of every family -> monotone demo model.
 
-    Returns the training report (one row per feature set and family, plus the demo model).
+    Returns and saves the training report: one row per feature set and family, with the folder of
+    each model, and one for the demo model.
     """
-    import json
-
-    from strainscope.operators.metrics import apply_platt, fit_platt
-    from strainscope.session import new_scratch_path
-    from strainscope.sources import artifacts
     out = out_root or new_scratch_path(spark, "burnout-models")
-    results, winners = run_grid_search(spark, base, save_root=f"{out}/models")
-    calib = {}
-    for fs, (fm, used, val, test) in winners.items():
-        sv = fm.score(val).select(F.lit(fs).alias("model"), F.lit(fs).alias("feature_set"),
-                                  "probability", F.col("burnout_risk").alias("y_true"))
-        fits = fit_platt(sv)
-        if fits:
-            st = fm.score(test).select(F.lit(fs).alias("model"), F.lit(fs).alias("feature_set"),
-                                       "probability", "burnout_risk")
-            cal = apply_platt(st, fits)
-            auc = _auc(cal.select(F.col("calibrated").alias("probability"), "burnout_risk"))
-            brier = cal.agg(F.avg((F.col("calibrated") - F.col("burnout_risk")) ** 2)).first()[0]
-            (a, b, _), = fits.values()
-            calib[fs] = (a, b, auc, brier)
-            spark.createDataFrame([(fs, fm.family, a, b)], "feature_set string, model string, a double, b double") \
-                .coalesce(1).write.mode("overwrite").json(f"{out}/models/{fs}/calibration")
+    results = run_grid_search(spark, base, save_root=f"{out}/models").withColumn("kind", F.lit("family"))
     demo = fit_monotone(spark, base)
     artifacts.save_model(demo.drop("lower_bound"), f"{out}/demo_monotone", family="LogReg")
     (results.where("winner = 1").select("feature_set", "model", "validation_auc", "test_auc")
      .coalesce(1).write.mode("overwrite").json(f"{out}/models/summary"))
-    background_sample(spark, base).write.mode("overwrite").option("header", True).csv(f"{out}/background")
-    rows = []
-    for r in results.collect():
-        c = calib.get(r["feature_set"]) if r["winner"] == 1 else None
-        rows.append(("family", r["feature_set"], r["model"], r["params"], r["cv_auc"],
-                     r["validation_auc"], r["test_auc"], r["winner"],
-                     c[0] if c else None, c[1] if c else None, c[2] if c else None,
-                     c[3] if c else None, f"{out}/models/{r['feature_set']}" if r["winner"] == 1 else None))
-    coefs = {r["feature"]: r["weight"] for r in demo.collect()}
-    rows.append(("demo", "monotone", "demo_monotone", json.dumps(coefs, sort_keys=True), None, None, None,
-                 None, None, None, None, None, f"{out}/demo_monotone"))
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    weights = {r["feature"]: r["weight"] for r in demo.collect()}
+    demo_row = spark.createDataFrame([("demo", "monotone", "demo_monotone", json.dumps(weights, sort_keys=True), f"{out}/demo_monotone")],
+                                     "kind string, feature_set string, model string, params string, artifact string")
+    report = results.unionByName(demo_row, allowMissingColumns=True)
     report.coalesce(1).write.mode("overwrite").json(f"{out}/report")
-    return report
+    return report.select("kind", *results.drop("kind").columns)
