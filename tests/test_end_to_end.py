@@ -7,8 +7,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strainscope.operators import clean, linear as L, models as MD, prepare as R, target, temporal, weekly
+from strainscope.operators import clean, linear as L, prepare as R, target, temporal, weekly
+from strainscope.operators.metrics import ranking_metrics
 from strainscope.operators.profiles import profile_features_of
+from strainscope.operators.search import candidate_scores
 from strainscope.plans import training as TR
 from strainscope.sources import artifacts
 from strainscope.sources.tables import MODEL_FEATURES, read_table
@@ -51,10 +53,12 @@ def test_planted_signal_is_learned_on_held_out_students(spark):
     data = labelled.join(split, "student_id")
     names = ["stress_mean", "stress_z_mean", "stress_mean_diff1", "stress_mean_roll4_mean",
              "sleep_mean", "sleep_mean_diff1", "sleep_mean_roll4_mean"]
-    train, val, test, used = TR.prepared_splits(data, names)
-    assert train.filter("synthetic = 1").count() > 0
-    fm = MD.fit("LogReg", {"C": 1.0}, train, n_features=len(used))
-    assert TR._auc(fm.score(test)) > 0.65
+    held = F.when(F.col("split") != "train", F.col("split"))
+    matrix, _ = TR.learning_matrix(data.withColumn("held", held), names, "planted")
+    assert matrix.where("synthetic = 1").count() > 0 and matrix.where("synthetic = 1 and held is not null").isEmpty()
+    scores = candidate_scores(matrix, {"LogReg": [{"C": 1.0}]})
+    auc = {r["held"]: r["auc"] for r in ranking_metrics(scores, ["held"]).collect()}
+    assert auc["test"] > 0.65
 
 
 def test_saved_model_scores_the_same(spark, small_dir, tmp_path):

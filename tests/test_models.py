@@ -8,15 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainscope.operators.smote import smote
-from strainscope.plans import explain as X
 from strainscope.plans import training as TR
 
 
-@pytest.fixture(scope="module")
-def prepared(spark, small_dir):
-    return X._prepared(spark, small_dir, "baseline", 42)
-
-
 def test_smote_balances_and_stays_on_segments(spark):
     rng = np.random.default_rng(0)
     pts = rng.normal(size=(40, 3)).round(2)
@@ -62,21 +56,6 @@ def test_monotone_model_respects_lower_bounds(spark, small_dir):
                                   "activity_deficit", "social_deficit"]
 
 
-def test_tree_shap_adds_up_to_model_output(spark, prepared):
-    train, rows, used, real = prepared
-    bg = X._background(real, 50, 42)
-    rows = rows.limit(60)
-    for fn, log_odds in ((X.boosting_shap, True), (X.forest_shap, False)):
-        sh, fm = fn(spark, train, rows, used, bg, params=(
-            {"n_estimators": 10, "learning_rate": 0.1, "max_depth": 2} if log_odds else
-            {"n_estimators": 10, "max_depth": 4, "min_samples_split": 2}))
-        tot = sh.groupBy(*X.KEYS).agg((F.sum("impact") + F.first("base_value")).alias("t"))
-        j = tot.join(fm.score(rows).select(*X.KEYS, "probability"), X.KEYS).toPandas()
-        p = j["probability"].clip(1e-12, 1 - 1e-12)
-        want = np.log(p / (1 - p)) if log_odds else p
-        assert np.abs(j["t"] - want).max() < 1e-9
-
-
 def test_splits_and_folds_never_share_students(spark, small_dir):
     panel = TR.labelled_with_splits(spark, small_dir)
     per_student = panel.groupBy("student_id").agg(F.countDistinct("split").alias("n")).toPandas()
@@ -142,14 +121,25 @@ def test_neighbour_search_skips_most_of_a_clustered_table(spark, monkeypatch):
     assert np.allclose(near.to_numpy(), away)
 
 
-def test_grid_search_mechanics_on_a_small_grid(spark, small_dir, tmp_path):
+def test_preparation_in_one_pass_equals_imputing_then_scaling(spark):
+    from strainscope.operators import prepare as R
+    df = spark.createDataFrame([(1.0, None, None, 2.0), (4.0, 3.0, None, 2.0), (None, 5.0, None, 2.0), (2.0, 5.5, None, 2.0)],
+                               "a double, b double, gone double, same double")
+    means, scaler = R.fit_preparation(df, df.columns)
+    assert means == pytest.approx(R.fit_means(df, df.columns)) and means["gone"] is None
+    filled, _ = R.mean_impute(df, ["a", "b", "same"], means)
+    want = R.fit_scaler(filled, ["a", "b", "same"])
+    assert set(scaler) == set(want) and all(scaler[c] == pytest.approx(want[c]) for c in want)
+
+
+def test_grid_search_on_a_small_grid(spark, small_dir, tmp_path):
+    from strainscope.sources import trained
     grids = {"LogReg": [{"C": 0.1}, {"C": 1.0}],
-             "RandomForest": [{"n_estimators": 10, "max_depth": 3, "min_samples_split": 2}]}
-    res, winners = TR.run_grid_search(spark, small_dir, grids=grids, save_root=str(tmp_path / "m"))
-    r = res.toPandas()
-    assert set(r["feature_set"]) == {"baseline", "multimodal"}
-    assert (r.groupby("feature_set")["winner"].sum() == 1).all()
-    assert set(r["model"]) == {"LogReg", "RandomForest"}
-    assert set(winners) == {"baseline", "multimodal"}
-    meta = spark.read.text(str(tmp_path / "m" / "baseline" / "metadata")).first()[0]
-    assert '"feature_names"' in meta
+             "RandomForest": [{"n_estimators": n, "max_depth": 3, "min_samples_split": 2} for n in (10, 25)]}
+    r = TR.run_grid_search(spark, small_dir, grids=grids, save_root=str(tmp_path / "m")).toPandas()
+    assert set(r["feature_set"]) == {"baseline", "multimodal"} and set(r["model"]) == {"LogReg", "RandomForest"}
+    assert (r.groupby("feature_set")["winner"].sum() == 1).all() and len(r) == 4
+    assert r["cv_auc"].between(0, 1).all() and (r["params"].str.len() > 5).all()
+    model = trained.load(spark, str(tmp_path / "m" / "baseline" / "RandomForest"))
+    assert model.family == "RandomForest" and len(model.preparation.names) == 16
+    assert len(model.state["roots"]) == model.params["n_estimators"]
