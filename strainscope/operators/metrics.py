@@ -2,11 +2,8 @@
 onsets and early detection, and Platt calibration.
 
 Ranking metrics never sort a whole model's rows in one task: rows are first reduced
-to (group, score) -> positive and negative counts (map-side combine), and the running
-counts "below each score" are a two-level prefix: score buckets (edges at approximate
-quantiles of the group's distinct scores) give per-bucket totals (a window over at most
-``SCORE_BUCKETS`` rows per group), and a window inside each (group, bucket) gives the
-running count within it.
+to (group, score) -> positive and negative counts (map-side combine), which are dealt out
+by ranges of scores; the totals of the ranges below complete the running counts within one.
 """
 
 from __future__ import annotations
@@ -16,10 +13,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strainscope.session import reliable_checkpoint
+
 GROUP = ["model", "feature_set", "split"]
 MODEL = ["model", "feature_set"]
 FAMILY_ORDER = ("LogReg", "RandomForest", "GradientBoosting", "SVM")
-SCORE_BUCKETS = 256
 
 
 def deduplicated(pred: DataFrame) -> DataFrame:
@@ -34,41 +32,31 @@ def scored(pred: DataFrame) -> DataFrame:
 
 def score_counts(rows: DataFrame, group: list[str], score: str = "probability",
                  label: str = "y_true") -> DataFrame:
-    """Per (group, distinct score): pos, neg, and pos_below / neg_below (strictly lower)."""
-    c = (rows.groupBy(*group, score)
-         .agg(F.count_if(F.col(label) == 1).alias("pos"),
-              F.count_if(F.col(label) == 0).alias("neg")))
-    # bucket edges: approximate quantiles of each group's distinct scores, so buckets
-    # stay small whatever the score distribution; the bucket index is monotone in score
-    qs = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
-    edges = c.groupBy(*group).agg(F.percentile_approx(score, qs, 10 * SCORE_BUCKETS).alias("edges"))
-    c = (c.join(edges, group)
-         .withColumn("bucket", F.size(F.filter("edges", lambda e: e < F.col(score))))
-         .drop("edges"))
-    totals = (c.groupBy(*group, "bucket")
-              .agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg")))
-    prior_b = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (totals
-              .withColumn("pos_off", F.coalesce(F.sum("bpos").over(prior_b), F.lit(0)))
-              .withColumn("neg_off", F.coalesce(F.sum("bneg").over(prior_b), F.lit(0)))
-              .drop("bpos", "bneg"))
-    prior_s = (Window.partitionBy(*group, "bucket").orderBy(score)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    c = (c.withColumn("pos_in", F.coalesce(F.sum("pos").over(prior_s), F.lit(0)))
-         .withColumn("neg_in", F.coalesce(F.sum("neg").over(prior_s), F.lit(0))))
-    return (c.join(totals, [*group, "bucket"])
-            .select(*group, score, "pos", "neg",
-                    (F.col("pos_off") + F.col("pos_in")).alias("pos_below"),
-                    (F.col("neg_off") + F.col("neg_in")).alias("neg_below")))
+    """Per (group, distinct score): pos, neg, pos_below / neg_below (strictly lower), and the group's
+    totals P and N.
+
+    Counts are dealt out by ranges of scores and written once. A short table of the ranges' totals
+    then tells each range what lies below it, so no task sees all scores of a group.
+    """
+    counts = (rows.groupBy(*group, score)
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    placed = reliable_checkpoint(counts.repartitionByRange(*group, score).withColumn("part", F.spark_partition_id()), "scores")
+    own, lower = Window.partitionBy(*group), Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(*group, "part").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).select(
+        *group, "part", F.sum("p").over(own).alias("P"), F.sum("n").over(own).alias("N"),
+        F.coalesce(F.sum("p").over(lower), F.lit(0)).alias("pos_off"), F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("neg_off"))
+    before = Window.partitionBy(*group, "part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    return (placed.withColumn("pos_in", F.coalesce(F.sum("pos").over(before), F.lit(0)))
+            .withColumn("neg_in", F.coalesce(F.sum("neg").over(before), F.lit(0)))
+            .join(ranges, [*group, "part"])
+            .select(*group, score, "pos", "neg", (F.col("pos_off") + F.col("pos_in")).alias("pos_below"),
+                    (F.col("neg_off") + F.col("neg_in")).alias("neg_below"), "P", "N"))
 
 
 def ranking_metrics(rows: DataFrame, group: list[str] = GROUP, score: str = "probability",
                     label: str = "y_true") -> DataFrame:
     """Per group: auc (pairs with ties at half credit) and ap (step-wise sum)."""
     sc = score_counts(rows, group, score, label)
-    # class totals per group: one row per group, joined back (never a window over a group)
-    totals = sc.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    sc = sc.join(totals, group)
     tp_ge = F.col("P") - F.col("pos_below")
     n_ge = F.col("P") + F.col("N") - F.col("pos_below") - F.col("neg_below")
     return (sc.groupBy(*group)

@@ -4,16 +4,17 @@ and the label itself.
 Thresholds are a fitted parameter: two global aggregations (quantiles, then the 16
 positive counts in a single pass with conditional counts) bring a handful of scalars
 to the driver; applying the label is then a pure projection with literal thresholds.
-Exact quantiles first reduce the future values to (value, frequency) pairs, so the
-final merge holds distinct values only; ``approx_quantiles`` is the bounded-memory
-alternative for very large panels.
+Exact quantiles are selected, not sorted for: a sketch brackets each wanted rank, one pass
+counts what lies below each bracket, and only the values inside are put in order.
+``approx_quantiles`` saves that pass.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,28 +23,45 @@ SLEEP_QUANTILES = (0.45, 0.40, 0.35, 0.30)
 TARGET_RATE, MIN_RATE, MAX_RATE = 0.25, 0.18, 0.40
 OUT_OF_RANGE_PENALTY = 0.5
 DECIMALS = 9
+SKETCH_ACCURACY = 10_000
 
 QUANTILE_COLUMNS = ([f"stress_q{int(round(q * 100))}" for q in STRESS_QUANTILES]
                     + [f"sleep_q{int(round(q * 100))}" for q in SLEEP_QUANTILES])
 
 
-def _value_counts(fv: DataFrame) -> DataFrame:
-    long = fv.select(F.expr("stack(2, 'stress', future_stress_2w, 'sleep', future_sleep_2w) "
-                            "as (signal, v)"))
-    return long.groupBy("signal", "v").agg(F.count(F.lit(1)).alias("freq"))
+def exact_quantiles(rows: DataFrame, wanted: list[tuple[str, float]]) -> list[float | None]:
+    """Linearly interpolated quantiles ``(column, q)`` of a table that is cheap to read again.
+
+    A bracket holds about 4 of ``SKETCH_ACCURACY`` parts of a column's rows, and every row equal to
+    its ends, which count as one value. Null for a column without values.
+    """
+    columns = list(dict.fromkeys(c for c, _ in wanted))
+    n = rows.agg(*[F.count(c).alias(c) for c in columns]).first()
+    spots = [(c, (n[c] - 1) * q) for c, q in wanted if n[c]]
+    if not spots:
+        return [None] * len(wanted)
+    margin = 2 / SKETCH_ACCURACY
+    ends = rows.agg(*[F.percentile_approx(c, [max(0.0, (math.floor(at) + 1) / n[c] - margin),
+                                              min(1.0, (math.floor(at) + 2) / n[c] + margin)], SKETCH_ACCURACY) for c, at in spots]).first()
+    inside = F.array(*[F.when(F.col(c) <= high, F.struct(F.lit(i).alias("i"), F.when(F.col(c) >= low, F.col(c)).alias("v")))
+                       for i, ((c, _), (low, high)) in enumerate(zip(spots, ends))])
+    # rows below a bracket are counted together, under null, which sorts first
+    counts = rows.select(F.inline(F.array_compact(inside))).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    rank = F.element_at(F.array(*[F.lit(math.floor(at)) for _, at in spots]), F.col("i") + 1)
+    found = {r["i"]: (r["low"], r["high"]) for r in counts.withColumn("so_far", so_far).groupBy("i").agg(
+        F.min(F.when(F.col("so_far") > rank, F.col("v"))).alias("low"),
+        F.min(F.when(F.col("so_far") > rank + 1, F.col("v"))).alias("high")).collect()}
+    values = iter([low if high is None or low == high else (1 - at % 1) * low + at % 1 * high
+                   for (_, at), (low, high) in zip(spots, (found[i] for i in range(len(spots))))])
+    return [next(values) if n[c] else None for c, _ in wanted]
 
 
 def future_quantiles(fv: DataFrame, stress_qs=STRESS_QUANTILES, sleep_qs=SLEEP_QUANTILES) -> DataFrame:
     """One row of exact, linearly interpolated quantiles of future stress and sleep."""
-    vc = _value_counts(fv)
-    qs_s = F.array(*[F.lit(q) for q in stress_qs])
-    qs_l = F.array(*[F.lit(q) for q in sleep_qs])
-    agg = vc.agg(
-        F.percentile(F.when(F.col("signal") == "stress", F.col("v")), qs_s, F.col("freq")).alias("s"),
-        F.percentile(F.when(F.col("signal") == "sleep", F.col("v")), qs_l, F.col("freq")).alias("l"))
-    cols = ([F.col("s")[i].alias(f"stress_q{int(round(q * 100))}") for i, q in enumerate(stress_qs)]
-            + [F.col("l")[i].alias(f"sleep_q{int(round(q * 100))}") for i, q in enumerate(sleep_qs)])
-    return agg.select(*cols)
+    wanted = [("future_stress_2w", q) for q in stress_qs] + [("future_sleep_2w", q) for q in sleep_qs]
+    names = [f"{'stress' if 'stress' in c else 'sleep'}_q{int(round(q * 100))}" for c, q in wanted]
+    return fv.sparkSession.createDataFrame([tuple(exact_quantiles(fv, wanted))], ", ".join(f"{name} double" for name in names))
 
 
 def approx_quantiles(fv: DataFrame, stress_qs=STRESS_QUANTILES, sleep_qs=SLEEP_QUANTILES,

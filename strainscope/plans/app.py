@@ -183,7 +183,12 @@ def top_attributions(spark: SparkSession, base: str, k: int = TOP_FACTORS) -> Da
 
 
 def _tips(m: L.LinearModel) -> F.Column:
-    raising = F.filter(_contributions(m), lambda c: c["impact"] > 0)
+    return tips_for(_contributions(m))
+
+
+def tips_for(contributions: F.Column) -> F.Column:
+    """Up to five distinct tips, from the features that raise a risk most."""
+    raising = F.filter(contributions, lambda c: c["impact"] > 0)
     ordered = L.sort_by_impact(raising, descending=True)
     tips = F.filter(F.transform(ordered, lambda c: feature_tip(c["feature"])), lambda t: t.isNotNull())
     return F.slice(F.array_distinct(tips), 1, MAX_TIPS)

@@ -206,7 +206,7 @@ def _fitted_future_values(spark: SparkSession, base: str) -> DataFrame:
 
 def future_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact quantiles of future stress and sleep that the label thresholds come from."""
-    return target.future_quantiles(future_values(spark, base))
+    return target.future_quantiles(_fitted_future_values(spark, base))
 
 
 def approx_future_quantiles(spark: SparkSession, base: str) -> DataFrame:

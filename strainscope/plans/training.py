@@ -168,7 +168,7 @@ def learning_matrix(rows: DataFrame, names: list[str], name: str, seed: int = R.
     return reliable_checkpoint(both, "matrix"), preparation
 
 
-def _in_parallel(work, items: list) -> list:
+def in_parallel(work, items: list) -> list:
     with ThreadPoolExecutor(max_workers=PREPARED_TOGETHER) as pool:
         return list(pool.map(work, items))
 
@@ -245,7 +245,7 @@ def fit_and_save(spark: SparkSession, panel: DataFrame, matrices: dict[str, tupl
         calibrated = 1 / (1 + F.exp(a * F.col("probability") + b)) if sigmoids else F.col("probability")
         return (fs, family), (path, a, b), scores.withColumn("calibrated", calibrated)
 
-    done = _in_parallel(finish, wanted)
+    done = in_parallel(finish, wanted)
     return {key: saved for key, saved, _ in done}, reduce(DataFrame.unionByName, [scores for _, _, scores in done])
 
 
@@ -269,7 +269,7 @@ def run_grid_search(spark: SparkSession, base: str, grids: dict | None = None, f
         return learning_matrix(rows, names[fs], fs if fold is None else f"{fs}/{fold}", seed)
 
     items = [(fs, fold) for fs in feature_sets for fold in (*range(n_folds), None)]
-    prepared = dict(zip(items, _in_parallel(prepare, items)))
+    prepared = dict(zip(items, in_parallel(prepare, items)))
     scores = reliable_checkpoint(candidate_scores(
         reduce(DataFrame.unionByName, [m for (_, fold), (m, _) in prepared.items() if fold is not None]), grids), "scores")
     aucs: dict[tuple, list[float]] = {}

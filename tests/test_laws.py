@@ -99,3 +99,19 @@ def test_student_ids_agree_across_modalities(spark, small_dir):
     assert (ids["student_id"] == ids["file_student"]).all()
     per = ids.groupby("student_id")["modality"].nunique()
     assert per.max() <= 3
+
+
+def test_exact_quantiles_are_selected_from_their_brackets(spark, monkeypatch):
+    import numpy as np
+    from strainscope.operators import target
+    rng = np.random.default_rng(2)
+    a, b = rng.normal(size=3000), rng.integers(0, 9, 3000).astype(float)
+    rows = spark.createDataFrame([(float(x), float(y), None) for x, y in zip(a, b)] + [(None, 1.0, None)], "a double, b double, c double")
+    wanted = [(c, q) for c in "abc" for q in (0.0, 0.3, 0.55, 0.999, 1.0)]
+    for accuracy in (10_000, 50):
+        monkeypatch.setattr(target, "SKETCH_ACCURACY", accuracy)
+        got = target.exact_quantiles(rows, wanted)
+        assert np.allclose(got[:5], np.quantile(a, [q for _, q in wanted[:5]]))
+        assert np.allclose(got[5:10], np.quantile([*b, 1.0], [q for _, q in wanted[:5]])) and got[10:] == [None] * 5
+    few = spark.createDataFrame([(v,) for v in (1.0, 2.0, 4.0, 8.0)], "a double")
+    assert np.allclose(target.exact_quantiles(few, [("a", 0.55), ("a", 0.30)]), [3.3, 1.9])
