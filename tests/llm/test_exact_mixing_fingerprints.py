@@ -88,6 +88,20 @@ def test_mix_meets_the_targets(docs):
         assert abs(taken[s] - target[s]) <= max(20, 0.02 * target[s]), (s, taken[s], target[s])
 
 
+def test_rates_solve_the_balancing_problem(spark):
+    """Targets are met, and below the bound the logarithm of a rate is in proportion to the document's words."""
+    rng = random.Random(11)
+    data = [(i, rng.choice(["a", "b", "b", "b", "c", None]), rng.choice([0, 1, 3, rng.randint(1, 80), rng.randint(1, 9000)])) for i in range(900)]
+    by_source = defaultdict(list)
+    for r in mixing.document_rates(spark.createDataFrame(data, "doc_id long, source string, size long")).collect():
+        by_source[r["source"]].append(r)
+    assert sum(map(len, by_source.values())) == len(data)
+    for found in by_source.values():
+        assert sum(r["size"] * r["rate"] for r in found) == pytest.approx(found[0]["target"], rel=1e-6)
+        duals = [np.log(r["rate"]) / r["size"] for r in found if r["size"] and r["rate"] < 2]
+        assert all(r["rate"] <= 2 for r in found) and (not duals or np.ptp(duals) < 1e-9)
+
+
 def test_fingerprints_follow_the_next_document(docs):
     texts = {r[0]: r[1] or "" for r in rows()}
     order = sorted(texts, reverse=True)
