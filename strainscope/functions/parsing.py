@@ -38,10 +38,9 @@ def coerce_numeric(c) -> Column:
     """
     s = F.trim(_col(c))
     v = s.try_cast("double")
-    # plain digits (the common answer) need no pattern match
-    literal = F.when(_all_digits(s), F.lit(True)).otherwise(s.rlike(NUMERIC_PATTERN))
-    ok = v.isNotNull() & literal & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(ok, v)
+    # plain digits (the common answer) need no pattern match, and this many can't overflow
+    return (F.when(_all_digits(s) & (F.length(s) <= 300), v)
+            .when(s.rlike(NUMERIC_PATTERN) & (F.abs(v) != F.lit(float("inf"))), v))
 
 
 def epoch_to_timestamp(c) -> Column:
@@ -52,8 +51,7 @@ def epoch_to_timestamp(c) -> Column:
     """
     s = F.trim(_col(c))
     seconds = s.try_cast("bigint")
-    ok = _all_digits(s) & seconds.isNotNull() & (seconds < F.lit(EPOCH_LIMIT))
-    return F.when(ok, F.timestamp_seconds(seconds))
+    return F.when(_all_digits(s) & (seconds < F.lit(EPOCH_LIMIT)), F.timestamp_seconds(seconds))
 
 
 def strip_file_name(c, prefixes=MODALITY_PREFIXES) -> Column:

@@ -19,6 +19,10 @@ TEMPORAL_BASES = [f"{s}_{m}" for s in SIGNALS for m in ("mean", "z_mean")]
 _ORDERED_SIGNALS = ("stress", "workload", "recovery", "social", "sleep")
 
 
+# one SQL text for each expression: building them call by call takes longer than planning the query
+_STUDENT = "partition by student_id order by week_start"
+
+
 def _by_student():
     return Window.partitionBy("student_id").orderBy("week_start")
 
@@ -36,19 +40,15 @@ def rolling_columns(window: int = 4) -> list[str]:
 
 def lag_expressions() -> dict:
     """diff1 and diff2 of each signal's weekly mean and z-mean (rows, not weeks)."""
-    w = _by_student()
-    return {f"{b}_diff{k}": F.col(b) - F.lag(b, k).over(w)
+    return {f"{b}_diff{k}": F.expr(f"{b} - lag({b}, {k}) over ({_STUDENT})")
             for b in TEMPORAL_BASES for k in (1, 2)}
 
 
 def rolling_expressions(window: int = 4) -> dict:
     """Trailing mean and sample std over this and the previous rows."""
-    frame = _by_student().rowsBetween(1 - window, 0)
-    out = {}
-    for b in TEMPORAL_BASES:
-        out[f"{b}_roll{window}_mean"] = F.avg(b).over(frame)
-        out[f"{b}_roll{window}_std"] = F.stddev_samp(b).over(frame)
-    return out
+    frame = f"{_STUDENT} rows between {window - 1} preceding and current row"
+    return {f"{b}_roll{window}_{name}": F.expr(f"{statistic}({b}) over ({frame})")
+            for b in TEMPORAL_BASES for name, statistic in (("mean", "avg"), ("std", "stddev_samp"))}
 
 
 def with_temporal_features(panel: DataFrame, window: int = 4) -> DataFrame:

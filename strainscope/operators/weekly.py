@@ -121,9 +121,8 @@ def join_modalities(stress_clean: DataFrame, activity_clean: DataFrame,
 
 def with_missing_flags(df: DataFrame) -> DataFrame:
     """Fill absent counts with 0 and add ``<signal>_missing`` (1 when the count is 0)."""
-    filled = {f"{s}_count": F.coalesce(F.col(f"{s}_count"), F.lit(0.0)) for s in SIGNALS}
-    df = df.withColumns(filled)
-    return df.withColumns({f"{s}_missing": (F.col(f"{s}_count") == 0).cast("int") for s in SIGNALS})
+    df = df.withColumns({f"{s}_count": F.expr(f"coalesce({s}_count, 0D)") for s in SIGNALS})
+    return df.withColumns({f"{s}_missing": F.expr(f"int({s}_count = 0)") for s in SIGNALS})
 
 
 def with_zero_fill(df: DataFrame) -> DataFrame:
@@ -132,7 +131,7 @@ def with_zero_fill(df: DataFrame) -> DataFrame:
     for s, stats in ZERO_FILLED.items():
         for st in stats:
             c = f"{s}_{st}"
-            out[c] = F.when(F.col(f"{s}_count") == 0, F.lit(0.0)).otherwise(F.col(c))
+            out[c] = F.expr(f"if({s}_count = 0, 0D, {c})")
     return df.withColumns(out)
 
 
@@ -173,7 +172,7 @@ def with_strain_features(df: DataFrame) -> DataFrame:
 
 def with_low_count_flags(df: DataFrame) -> DataFrame:
     """Adds <signal>_count_is_low (filled count at most 1)."""
-    return df.withColumns({f"{s}_count_is_low": (F.col(f"{s}_count") <= 1).cast("int")
+    return df.withColumns({f"{s}_count_is_low": F.expr(f"int({s}_count <= 1)")
                            for s in SIGNALS})
 
 

@@ -195,7 +195,7 @@ def pivot_weekly(stats_long: DataFrame, signals: dict[str, tuple[str, ...]]) ->
     aggs = []
     for sig, stats in signals.items():
         for st in stats:
-            aggs.append(F.max(F.when(F.col("signal") == sig, F.col(st))).alias(f"{sig}_{st}"))
+            aggs.append(F.expr(f"max(if(signal = '{sig}', {st}, null)) as {sig}_{st}"))
     # hash by student only: this satisfies the grouping below and every later per-student
     # window (lags, rolling, lead), so the panel is shuffled once, not twice; a student's
     # weekly rows are bounded by weeks x signals

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # noting the calling line of every column expression takes longer than planning a wide query
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
