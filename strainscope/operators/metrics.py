@@ -30,27 +30,33 @@ def scored(pred: DataFrame) -> DataFrame:
     return deduplicated(pred).filter(F.col("y_true").isNotNull() & F.col("probability").isNotNull())
 
 
-def score_counts(rows: DataFrame, group: list[str], score: str = "probability",
-                 label: str = "y_true") -> DataFrame:
-    """Per (group, distinct score): pos, neg, pos_below / neg_below (strictly lower), and the group's
-    totals P and N.
+def running_counts(counts: DataFrame, group: list[str], score: str, names: list[str]) -> DataFrame:
+    """``counts`` (one row per group and score) with, for each count in ``names``, its sum over the
+    group's lower scores (``<name>_below``) and over the whole group (``<name>_all``). A null
+    score is below all others.
 
     Counts are dealt out by ranges of scores and written once. A short table of the ranges' totals
     then tells each range what lies below it, so no task sees all scores of a group.
     """
-    counts = (rows.groupBy(*group, score)
-              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
     placed = reliable_checkpoint(counts.repartitionByRange(*group, score).withColumn("part", F.spark_partition_id()), "scores")
     own, lower = Window.partitionBy(*group), Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = placed.groupBy(*group, "part").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).select(
-        *group, "part", F.sum("p").over(own).alias("P"), F.sum("n").over(own).alias("N"),
-        F.coalesce(F.sum("p").over(lower), F.lit(0)).alias("pos_off"), F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("neg_off"))
+    sums = placed.groupBy(*group, "part").agg(*[F.sum(n).alias(n) for n in names])
+    ranges = sums.select(*group, "part", *[F.sum(n).over(own).alias(f"{n}_all") for n in names],
+                         *[F.coalesce(F.sum(n).over(lower), F.lit(0)).alias(f"{n}_off") for n in names])
     before = Window.partitionBy(*group, "part").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    return (placed.withColumn("pos_in", F.coalesce(F.sum("pos").over(before), F.lit(0)))
-            .withColumn("neg_in", F.coalesce(F.sum("neg").over(before), F.lit(0)))
-            .join(ranges, [*group, "part"])
-            .select(*group, score, "pos", "neg", (F.col("pos_off") + F.col("pos_in")).alias("pos_below"),
-                    (F.col("neg_off") + F.col("neg_in")).alias("neg_below"), "P", "N"))
+    inside = placed.select("*", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_in") for n in names])
+    return inside.join(ranges, [*group, "part"]).select(
+        *group, score, *names, *[(F.col(f"{n}_off") + F.col(f"{n}_in")).alias(f"{n}_below") for n in names],
+        *[f"{n}_all" for n in names])
+
+
+def score_counts(rows: DataFrame, group: list[str], score: str = "probability",
+                 label: str = "y_true") -> DataFrame:
+    """Per (group, distinct score): pos, neg, pos_below / neg_below (strictly lower), and the group's
+    totals P and N."""
+    counts = (rows.groupBy(*group, score)
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    return running_counts(counts, group, score, ["pos", "neg"]).withColumnsRenamed({"pos_all": "P", "neg_all": "N"})
 
 
 def ranking_metrics(rows: DataFrame, group: list[str] = GROUP, score: str = "probability",
@@ -111,6 +117,23 @@ def onsets(pred: DataFrame) -> DataFrame:
             .withColumn("flagged_before", F.max("y_pred").over(w.rowsBetween(-3, -1))))
 
 
+def threshold_table(pred: DataFrame) -> DataFrame:
+    """Per model, split and distinct probability: what alerts from that probability up would cost and
+    catch. An onset is caught if one of the student's three rows before it raises an alert."""
+    w = Window.partitionBy(*MODEL, "student_id").orderBy("week_start").rowsBetween(-3, -1)
+    rows = onsets(pred).withColumn("warned", F.max("probability").over(w))
+    # an onset counts at the highest probability that came before it, or at null
+    places = F.array(F.struct("probability", (F.col("y_true") == 1).cast("int").alias("pos"), F.lit(1).alias("row"), F.lit(0).alias("onset")),
+                     F.struct(F.col("warned").alias("probability"), F.lit(0).alias("pos"), F.lit(0).alias("row"), "onset"))
+    counts = (rows.select(*GROUP, F.inline(places)).where("row + onset > 0").groupBy(*GROUP, "probability")
+              .agg(*[F.sum(n).alias(n) for n in ("pos", "row", "onset")]))
+    up = {n: F.col(f"{n}_all") - F.col(f"{n}_below") for n in ("pos", "row", "onset")}
+    return (running_counts(counts, GROUP, "probability", list(up)).where("row > 0")
+            .select(*GROUP, F.col("probability").alias("threshold"), up["row"].alias("alerts"), (up["pos"] / up["row"]).alias("precision"),
+                    F.try_divide(up["pos"], F.col("pos_all")).alias("recall"), F.col("onset_all").alias("onsets"),
+                    up["onset"].alias("caught"), F.try_divide(up["onset"], F.col("onset_all")).alias("detection_rate")))
+
+
 def early_detection(pred: DataFrame) -> DataFrame:
     """Onsets, caught onsets and their rate per model and split."""
     o = onsets(pred).filter(F.col("onset") == 1)

@@ -137,6 +137,11 @@ PLATT_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
                              T.StructField("n_rows", T.LongType())])
 
 
+def alert_thresholds(spark: SparkSession, base: str) -> DataFrame:
+    """What every possible alert threshold would cost and catch, per model and split."""
+    return M.threshold_table(_pred(spark, base))
+
+
 def _platt_fits(pred: DataFrame) -> dict:
     rows = M.scored(pred).filter(F.col("split") == "validation")
     return M.fit_platt(rows)
@@ -269,6 +274,20 @@ SELECT model, feature_set, split, count_if(onset = 1) AS onsets,
 FROM ({_ONSETS_SQL}) o GROUP BY ALL
 """
 
+ALERT_THRESHOLDS_SQL = f"""
+WITH o AS (
+  SELECT *, max(probability) OVER (PARTITION BY model, feature_set, student_id ORDER BY week_start
+                                   ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS warned
+  FROM ({_ONSETS_SQL}) x),
+t AS (SELECT DISTINCT model, feature_set, split, probability AS threshold FROM o)
+SELECT model, feature_set, split, threshold, count_if(probability >= threshold) AS alerts,
+       count_if(probability >= threshold AND y_true = 1) / count_if(probability >= threshold) AS precision,
+       count_if(probability >= threshold AND y_true = 1) / nullif(count_if(y_true = 1), 0) AS recall,
+       count_if(onset = 1) AS onsets, count_if(onset = 1 AND warned >= threshold) AS caught,
+       count_if(onset = 1 AND warned >= threshold) / nullif(count_if(onset = 1), 0) AS detection_rate
+FROM t JOIN o USING (model, feature_set, split) GROUP BY ALL
+"""
+
 RISK_BAND_SQL = """
 SELECT probability,
        CASE WHEN probability < 0.40 THEN 'Low' WHEN probability < 0.70 THEN 'Moderate' ELSE 'High' END AS risk_band,

@@ -1,5 +1,6 @@
 """Jobs around a model in use: whom to look at now, whether its inputs still look as they did in
-training, how it would have done month by month, and what a student could change."""
+training, how it would have done month by month, what became of its predictions, how each week
+went for everyone, and what a student could change."""
 
 from __future__ import annotations
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from strainscope.operators import linear as L
 from strainscope.operators import profiles as P
 from strainscope.operators import target, temporal
-from strainscope.operators.metrics import ranking_metrics, risk_band
+from strainscope.operators.metrics import deduplicated, ranking_metrics, risk_band
 from strainscope.operators.search import fit_models, state_of
 from strainscope.plans import app, features
 from strainscope.plans import training as TR
+from strainscope.plans.io import write_table
 from strainscope.session import reliable_checkpoint
-from strainscope.sources.tables import MODEL_FEATURES, PROFILES, read_table
+from strainscope.sources.tables import MODEL_FEATURES, PREDICTIONS, PROFILES, read_table
 from strainscope.sources.trained import TrainedModel
 
 BACKTEST_PARAMS = {"C": 1.0}
@@ -104,6 +106,39 @@ def backtest_by_month(spark: SparkSession, base: str) -> DataFrame:
                                  "month date, train_rows long, test_rows long, test_positives long, auc double, ap double")
 
 
+def resolve_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """The prediction log with outcomes that weren't known when it was written but follow from answers
+    received since. Logged outcomes stay as they are."""
+    known = features.burnout_label(spark, base).select("student_id", "week_start", "burnout_risk")
+    log = deduplicated(read_table(spark, base, PREDICTIONS)).join(known, ["student_id", "week_start"], "left")
+    source = F.when(F.col("y_true").isNotNull(), "logged").when(F.col("burnout_risk").isNotNull(), "answers").otherwise("open")
+    return write_table(log.select("model", "feature_set", "student_id", "week_start", "split", "probability", "y_pred",
+                                  F.coalesce("y_true", "burnout_risk").cast("int").alias("outcome"), source.alias("source")), "resolved")
+
+
+SIGNALS = ("stress", "sleep", "workload", "recovery", "social")
+
+
+def campus_week_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per week, over all students who answered: how their risk is spread, how many newly turned high,
+    and the signals in the order in which they drive the risk."""
+    m = _multimodal(spark, base)
+    panel = temporal.with_temporal_features(features.weekly_panel(spark, base))
+    terms = [t for t in m.scoring_terms(drop_unfilled=True) if t.weight is not None]
+    impacts = {s: sum((L.impact(F.col(t.feature), t) for t in terms if t.feature.split("_")[0] == s), F.lit(0.0)) for s in SIGNALS}
+    scored = panel.select("student_id", "week_start", "week", L.probability({f: F.col(f) for f in m.features}, m, drop_unfilled=True)
+                          .alias("probability"), *[x.alias(s) for s, x in impacts.items()])
+    band = risk_band("probability")["risk_band"]
+    before = F.lag("band", 1, "").over(Window.partitionBy("student_id").orderBy("week_start"))
+    weeks = (scored.withColumn("band", band).withColumn("before", before).groupBy("week_start", "week")
+             .agg(F.count(F.lit(1)).alias("students"), *[F.count_if(F.col("band") == b).alias(b.lower()) for b in ("Low", "Moderate", "High")],
+                  F.count_if((F.col("band") == "High") & (F.col("before") != "High")).alias("newly_high"),
+                  F.avg("probability").alias("mean_probability"), *[F.avg(s).alias(s) for s in SIGNALS]))
+    order = F.array_sort(F.array(*[F.struct((-F.col(s)).alias("order"), F.lit(s).alias("signal")) for s in SIGNALS]))
+    return write_table(weeks.select("week_start", "week", "students", "low", "moderate", "high", "newly_high", "mean_probability",
+                                    F.transform(order, lambda d: d["signal"]).alias("drivers")), "week_report")
+
+
 LEVELS = ("Low", "Medium", "High")
 HABITS = {"sleep_hours": [h / 2 for h in range(6, 21)], "stress_level": LEVELS, "physical_activity_min": [float(m) for m in range(121)],
           "academic_workload": LEVELS, "social_interaction": LEVELS}
@@ -170,3 +205,26 @@ SELECT s.student_id, s.week_start, s.probability, s.risk_band, s.previous_probab
                  WHERE t.student_id = s.student_id AND t.week_start = s.week_start), []) AS tips
 FROM scores s WHERE place = 1
 """
+
+RESOLVE_OUTCOMES_SQL = f"""
+SELECT model, feature_set, student_id, week_start, split, probability, y_pred, coalesce(y_true, burnout_risk) AS outcome,
+       CASE WHEN y_true IS NOT NULL THEN 'logged' WHEN burnout_risk IS NOT NULL THEN 'answers' ELSE 'open' END AS source
+FROM (SELECT DISTINCT * FROM predictions) p
+LEFT JOIN (SELECT student_id, week_start, burnout_risk FROM ({features.BURNOUT_LABEL_SQL}) b) l USING (student_id, week_start)
+"""
+
+CAMPUS_WEEK_REPORT_SQL = f"""
+WITH scores AS (
+  SELECT *, lag(risk_band, 1, '') OVER (PARTITION BY student_id ORDER BY week_start) AS before
+  FROM ({app.SCORE_WEEKLY_MULTIMODAL_SQL}) s),
+drivers AS (
+  SELECT week_start, list(signal ORDER BY impact DESC, signal) AS drivers
+  FROM (SELECT week_start, split_part(feature, '_', 1) AS signal,
+               sum(weight * (coalesce(x, fill_value) - center) / spread) / count(DISTINCT student_id) AS impact
+        FROM ({_INPUTS_SQL}) i GROUP BY ALL) g
+  WHERE signal IN {SIGNALS} GROUP BY week_start)
+SELECT week_start, week, count(*) AS students, count_if(risk_band = 'Low') AS low, count_if(risk_band = 'Moderate') AS moderate,
+       count_if(risk_band = 'High') AS high, count_if(risk_band = 'High' AND before <> 'High') AS newly_high,
+       avg(probability) AS mean_probability, any_value(drivers) AS drivers
+FROM scores JOIN drivers USING (week_start) GROUP BY week_start, week
+"""
