@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strainscope.operators import comparison
 from strainscope.operators import metrics as M
 from strainscope.plans.io import write_table
 from strainscope.sources.tables import PREDICTIONS, read_table
@@ -142,6 +143,11 @@ def alert_thresholds(spark: SparkSession, base: str) -> DataFrame:
     return M.threshold_table(_pred(spark, base))
 
 
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Whether one logged model beats another on the same test weeks, beyond chance."""
+    return comparison.compare(_pred(spark, base))
+
+
 def _platt_fits(pred: DataFrame) -> dict:
     rows = M.scored(pred).filter(F.col("split") == "validation")
     return M.fit_platt(rows)
