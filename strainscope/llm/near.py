@@ -262,7 +262,9 @@ def compared(docs: DataFrame, places: DataFrame) -> DataFrame:
                 for part in text_slices(batch):
                     shingles, offsets = shingle_sets(*utf8(part.column("text")))
                     every += [shingles[a:b] for a, b in zip(offsets, offsets[1:])]
-            keep = [bool(len(s)) and int(mixed(s).sum().astype(np.int64)) == a for s, a in zip(every, table["a"].to_pylist())]
+            keep = np.array([bool(len(s)) and int(mixed(s).sum().astype(np.int64)) == a for s, a in zip(every, table["a"].to_pylist())])
+            # a row that the documents repeat stands here once; "copies" tells how often there
+            keep[keep] = ~table.select(["node", "block", "doc_id", "a"]).to_pandas()[keep].duplicated().to_numpy()
             every = [s for s, kept in zip(every, keep) if kept]
             table = table.drop_columns(["text", "a"]).filter(pa.array(keep, pa.bool_()))
             if not every:
@@ -323,8 +325,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     0.8 or more. ``n_links`` is the number of other documents a document is linked with, copies
     included; ``class_id`` is the smallest id that links lead to. Texts of one to four words have
     one shingle; null, empty and blank texts have none and no links. Ids must be whole numbers;
-    rows that repeat an id with other texts count as documents, but share links. Other columns
-    are not read.
+    repeated rows count as documents of their own, but rows that repeat an id with other texts
+    share links. Other columns are not read.
     """
     every = reliable_checkpoint(text_sets(docs), "sets")
     same = every.where("n > 0").groupBy("a", "b", "n")

@@ -54,5 +54,13 @@ def test_links_and_classes_equal_all_pairs(spark, monkeypatch, limit):
     assert {r[0]: (r[1], r[2]) for r in got} == plain(rows())
 
 
+def test_repeated_rows_are_documents_of_their_own(spark):
+    words = [f"w{i}" for i in range(60)]
+    a, b = " ".join(words), " ".join(words[:-2])
+    data = [(1, a, 1, "x", None)] * 2 + [(2, b, 1, "x", None), (3, "else", 1, "x", None)]
+    got = near.near_duplicates(spark.createDataFrame(data, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0)]
+
+
 def test_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
