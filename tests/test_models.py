@@ -49,6 +49,40 @@ def test_smote_is_reproducible_across_partitionings(spark):
     assert key(a) == key(b)
 
 
+def _written(spark, work) -> list[str]:
+    """Kinds of the tables that are left in the scratch folder by ``work``."""
+    from pathlib import Path
+    from strainscope.session import shared_scratch
+    root = Path(shared_scratch(spark))
+    before = set(root.iterdir())
+    work()
+    return sorted(p.name.rsplit("-", 1)[0] for p in set(root.iterdir()) - before if p.is_dir())
+
+
+def test_smote_leaves_only_the_synthetic_rows(spark):
+    rng = np.random.default_rng(2)
+    rows = [(f"s{i}", i, int(i % 3 == 0), rng.normal(size=4).tolist()) for i in range(90)]
+    df = spark.createDataFrame(rows, "student_id string, week_start int, burnout_risk int, features array<double>")
+    assert _written(spark, lambda: smote(df, ["student_id", "week_start"]).count()) == ["synthetic"]
+
+
+def test_far_shelves_are_searched_too(spark, monkeypatch):
+    from strainscope.operators import neighbours
+    monkeypatch.setattr(neighbours, "RING", 16)
+    monkeypatch.setattr(neighbours, "SHELF", 40)
+    # one even cloud in many dimensions, so that every shelf holds neighbours of every other
+    pts = np.random.default_rng(5).normal(size=(300, 30)).round(1)
+    df = spark.createDataFrame([(f"p{i:03}", p.tolist(), 1 + i % 3) for i, p in enumerate(pts)], neighbours.POINT)
+    found = neighbours.near_points(df, 5).toPandas().sort_values(["pkey", "d", "near"])
+    away = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
+    for name, near in found.groupby("pkey"):
+        i = int(name[1:])
+        other = sorted((away[i, j], f"p{j:03}", 1 + j % 3 - (i == j)) for j in range(300) if i != j or i % 3)
+        enough = int(np.searchsorted(np.cumsum([c for *_, c in other]), 5)) + 1
+        assert near["near"].tolist()[:enough] == [n for _, n, _ in other[:enough]]
+        assert near["cnt"].tolist()[:enough] == [c for *_, c in other[:enough]]
+
+
 def test_monotone_model_respects_lower_bounds(spark, small_dir):
     m = TR.fit_monotone(spark, small_dir).toPandas()
     assert (m["weight"] >= m["lower_bound"] - 1e-9).all()
