@@ -66,6 +66,13 @@ def test_smote_leaves_only_the_synthetic_rows(spark):
     assert _written(spark, lambda: smote(df, ["student_id", "week_start"]).count()) == ["synthetic"]
 
 
+def test_learning_matrix_writes_no_row_of_the_panel_again(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"s{i}", i, int(i % 3 == 0), "test" if i % 5 == 0 else None, *rng.normal(size=2).tolist()) for i in range(90)]
+    panel = spark.createDataFrame(rows, "student_id string, week_start int, burnout_risk int, held string, a double, b double")
+    assert _written(spark, lambda: TR.learning_matrix(panel, ["a", "b"], "m")[0].count()) == ["synthetic"]
+
+
 def test_far_shelves_are_searched_too(spark, monkeypatch):
     from strainscope.operators import neighbours
     monkeypatch.setattr(neighbours, "RING", 16)
