@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 
 from strainscope.plans import evaluation
 from strainscope.plans import ingest as I
@@ -81,3 +82,22 @@ def test_summary_is_written_beside_the_models(spark, small_dir, tmp_path):
     found = evaluation.model_summary(spark, small_dir, str(tmp_path)).collect()
     stored = [json.loads(line) for f in (tmp_path / "summary").glob("part-*") for line in f.read_text().splitlines()]
     assert found and {(r["feature_set"], r["model"]) for r in found} == {(r["feature_set"], r["model"]) for r in stored}
+
+
+def test_large_answer_files_are_read_by_lines(spark, tmp_path, monkeypatch):
+    from strainscope.sources import responses
+    # made-up answers: plain records by line, others, and an array on a single line
+    one = [{"resp_time": str(i), "level": "}," if i % 2 else "1", "location": "a\nb"} for i in range(50)]
+    texts = {"u1": "[\n" + ",\n".join(map(json.dumps, one)) + "\n]\n", "u2": '[\n{"level": "1"}, {"level": "2"},\n{"level": {"a": 3}}\n]',
+             "u3": json.dumps(one), "u4": "[]"}
+    for student, text in texts.items():
+        (tmp_path / f"Stress_{student}.json").write_text(text)
+    rows = lambda: sorted(map(str, responses.read_responses(spark, str(tmp_path), "Stress").collect()))
+    whole = rows()
+    monkeypatch.setattr(responses, "LARGE", 1)
+    assert sorted(responses._with_records_on_lines(responses._lines(spark, str(tmp_path)))) == ["Stress_u1.json"]
+    assert rows() == whole and len(whole) == 103
+    for broken in ('[\n{"level": "1"}\n{"level": "2"}\n]', '[\n{"level": "1"},\n{"level": \n]', '[\n{"level": "1"},\n{"level" "2"}\n]'):
+        (tmp_path / "Stress_u5.json").write_text(broken)
+        with pytest.raises(Exception):
+            rows()
