@@ -101,3 +101,18 @@ def test_large_answer_files_are_read_by_lines(spark, tmp_path, monkeypatch):
         (tmp_path / "Stress_u5.json").write_text(broken)
         with pytest.raises(Exception):
             rows()
+
+
+def test_ingest_parses_each_record_once(spark, tmp_path, monkeypatch):
+    for m in ("Stress", "Activity", "Sleep"):
+        _write(tmp_path / "in" / m, f"{m}_u1.json", [{"resp_time": "1", "level": "1", "Social2": "1", "hour": "7"}] * 5)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(I, "read_modalities", lambda *a: {m: df.mapInArrow(counted, df.schema) for m, df in read_modalities(*a).items()})
+    report = I.ingest(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert [r["raw_rows"] for r in report] == [5, 5, 5] and parsed.value == 15
