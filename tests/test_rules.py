@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from strainscope.functions.parsing import coerce_numeric, epoch_to_timestamp, is
 from strainscope.operators import metrics as M
 from strainscope.operators import prepare as R
 from strainscope.operators import target, temporal, weekly, zscore
+from strainscope.operators.clean import ACTIVITY_INPUTS, clean_activity
 from strainscope.operators.profiles import profile_features_of, risk_drivers
 
 
@@ -22,6 +24,17 @@ def _ts(day: int, sec: int = 0):
     return dt.datetime(2026, 3, 2) + dt.timedelta(days=day, seconds=sec)
 
 
+def test_cleaning_activity_stays_short_enough_for_java_to_compile(spark, capsys):
+    columns = ["source_file", "resp_time", *ACTIVITY_INPUTS]
+    raw = spark.createDataFrame([("Activity_u1.json", "1400000000", "1", "2", None, "x", " 3")], ", ".join(f"{c} string" for c in columns))
+    clean = clean_activity(raw)
+    assert tuple(clean.first())[2:] == (2.0, 3.0, 1.0)
+    clean.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java leaves methods of more than 8,000 bytes to its interpreter
+    assert sizes and max(sizes) <= 8000, sizes
+
+
 def test_coerce_numeric_examples(spark):
     raw = [" 3", "+2", "1e0", "3.0", "2d", "four", "３", "nan", "", "0", "9", "24", "-2", "NaN",
            "inf", "1e400", ".5", "3.", "3\n"]
