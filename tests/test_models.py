@@ -90,6 +90,23 @@ def test_far_shelves_are_searched_too(spark, monkeypatch):
         assert near["cnt"].tolist()[:enough] == [c for *_, c in other[:enough]]
 
 
+def test_points_are_not_shuffled_for_other_shelves(spark, monkeypatch):
+    from strainscope.operators import neighbours
+    monkeypatch.setattr(neighbours, "RING", 16)
+    monkeypatch.setattr(neighbours, "SHELF", 40)
+    plans = {}
+
+    def keep(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return neighbours.reliable_checkpoint(df, name)
+
+    pts = np.random.default_rng(6).normal(size=(200, 20))
+    df = spark.createDataFrame([(f"p{i:03}", p.tolist(), 1) for i, p in enumerate(pts)], neighbours.POINT)
+    plans["result"] = neighbours.near_points(df, 5, keep)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plans["across"] and "Exchange hashpartitioning" not in plans["across"]
+    assert "features" not in plans["result"]
+
+
 def test_monotone_model_respects_lower_bounds(spark, small_dir):
     m = TR.fit_monotone(spark, small_dir).toPandas()
     assert (m["weight"] >= m["lower_bound"] - 1e-9).all()
