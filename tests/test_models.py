@@ -201,3 +201,10 @@ def test_grid_search_on_a_small_grid(spark, small_dir, tmp_path):
     model = trained.load(spark, str(tmp_path / "m" / "baseline" / "RandomForest"))
     assert model.family == "RandomForest" and len(model.preparation.names) == 16
     assert len(model.state["roots"]) == model.params["n_estimators"]
+
+
+def test_panel_for_training_holds_only_the_features_that_are_learned(spark, small_dir):
+    whole, narrow = TR.labelled_with_splits(spark, small_dir), TR.labelled_with_splits(spark, small_dir, feature_sets=("baseline",))
+    names = TR.feature_set_names(spark, small_dir, "baseline")
+    assert sorted(narrow.columns) == sorted(["student_id", "week_start", "week", *names, "burnout_risk", "split"])
+    assert sorted(narrow.collect()) == sorted(whole.select(*narrow.columns).collect())
